@@ -8,6 +8,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,3 +77,16 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     path = run_folder(df.sparkSession, purpose)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def folder_slug(path: str) -> str:
+    """A short, stable name for an input folder, used to keep outputs of different
+    inputs apart under one storage root."""
+    clean = path.rstrip("/")
+    base = clean.rsplit("/", 1)[-1] or "root"
+    return f"{base}-{hashlib.sha1(clean.encode()).hexdigest()[:10]}"
+
+
+def default_output(spark: SparkSession, data_dir: str, purpose: str) -> str:
+    """Where a job publishes its tables for ``data_dir`` unless told otherwise."""
+    return output_folder(spark, purpose, folder_slug(data_dir))
