@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
-from ledgerlens.operators import cleaning, metrics, quality, windows
+from ledgerlens.operators import cleaning, journeys, metrics, quality, windows
 from ledgerlens.sources.tables import read_table, read_tables
 
 
@@ -187,3 +187,16 @@ def dau_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.session_summary(clean_app_events(spark, data_dir))
+
+
+# Journeys
+
+
+def transfer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = clean_tables(spark, data_dir)
+    return journeys.transfer_funnel(t["clean_app_events"], t["clean_transactions"])
+
+
+def event_transaction_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = clean_tables(spark, data_dir)
+    return journeys.event_transaction_attribution(t["clean_transactions"], t["clean_app_events"])
