@@ -73,6 +73,29 @@ def duplicate_summary(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def with_party_signups(
+    facts: DataFrame, parties=PARTIES, dim: DataFrame | None = None, key: str = "user_id", since: str = "signup_at"
+) -> tuple[DataFrame, list[str]]:
+    """``facts`` plus ``<role>_<since>`` for each party (``sender_signup_at`` for
+    ``sender_user_id``), by one left join per party; NULL when the party is NULL or
+    unknown. ``dim`` keys must be unique, or rows would multiply."""
+    out = facts
+    added = []
+    for party in parties:
+        role = party.removesuffix("_user_id")
+        alias = f"{role}_{since}"
+        side = dim.select(F.col(key).alias(f"_{role}_key"), F.col(since).alias(alias))
+        out = out.join(side, out[party] == side[f"_{role}_key"], "left").drop(f"_{role}_key")
+        added.append(alias)
+    return out, added
+
+
+def lifecycle_flag(ts: str, added: list[str]):
+    """True when ``ts`` is known and some party's signup is unknown or later."""
+    bad = reduce(lambda a, b: a | b, [F.col(a).isNull() | (F.col(a) > F.col(ts)) for a in added])
+    return F.col(ts).isNotNull() & bad
+
+
 def lifecycle_violations(
     facts: DataFrame,
     ts: str = "created_at",
@@ -82,24 +105,10 @@ def lifecycle_violations(
     since: str = "signup_at",
 ) -> DataFrame:
     """Rows with a non-NULL ``ts`` where some party is NULL, unknown, has a NULL
-    ``since`` or joined after ``ts``; joining exactly at ``ts`` is valid.
-
-    One left join per party adds ``<role>_signup_at`` (``sender_signup_at`` for
-    ``sender_user_id``). ``dim`` keys must be unique, or rows would multiply.
-    """
-    out = facts
-    added = []
-    for party in parties:
-        role = party.removesuffix("_user_id")
-        alias = f"{role}_{since}"
-        side = dim.select(F.col(key).alias(f"_{role}_key"), F.col(since).alias(alias))
-        out = out.join(side, out[party] == side[f"_{role}_key"], "left").drop(f"_{role}_key")
-        added.append(alias)
-    bad = reduce(
-        lambda a, b: a | b,
-        [F.col(a).isNull() | (F.col(a) > F.col(ts)) for a in added],
-    )
-    return out.where(F.col(ts).isNotNull() & bad).select(*facts.columns, *added)
+    ``since`` or joined after ``ts``; joining exactly at ``ts`` is valid. Adds each
+    party's signup (see :func:`with_party_signups`)."""
+    out, added = with_party_signups(facts, parties, dim, key, since)
+    return out.where(lifecycle_flag(ts, added)).select(*facts.columns, *added)
 
 
 def orphan_rows(child: DataFrame, fk: str, parent: DataFrame, key: str = "user_id") -> DataFrame:
@@ -143,19 +152,18 @@ ANOMALIES = (
 )
 
 
-def _stack(rows: list[tuple[str, DataFrame, str]]) -> DataFrame:
-    parts = [df.select(F.lit(name).alias("counter"), F.col(col).cast("bigint").alias("value")) for name, df, col in rows]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def _anomaly_counts(users: DataFrame, txns: DataFrame, events: DataFrame, window: DataFrame) -> dict:
     """The one-row aggregates behind the report and the audit."""
     user_counts = users.agg(
         F.count_if(F.col("email").isNull()).alias("missing_email"),
         F.count_if(F.col("signup_at").isNull()).alias("missing_signup"),
     )
-    tx_counts = txns.agg(F.count_if(F.col("amount").isNull()).alias("missing_amount"))
-    lifecycle = lifecycle_violations(txns, dim=users).agg(F.count(F.lit(1)).alias("n"))
+    # One pass over transactions joined to both parties' signups feeds two counters.
+    with_signups, added = with_party_signups(txns, dim=users)
+    tx_counts = with_signups.agg(
+        F.count_if(F.col("amount").isNull()).alias("missing_amount"),
+        F.count_if(lifecycle_flag("created_at", added)).alias("n"),
+    )
     dups = duplicate_summary(txns, "transaction_id")
     known = users.select(F.col("user_id").alias("_k"), F.lit(True).alias("_known"))
     ev = windows.with_window(events.join(known, events["user_id"] == known["_k"], "left"), window)
@@ -166,7 +174,13 @@ def _anomaly_counts(users: DataFrame, txns: DataFrame, events: DataFrame, window
         F.count_if(F.col("event_type").isNull()).alias("missing_type"),
         F.count_if(ts.isNotNull() & ((ts < start) | (ts >= end))).alias("out_of_window"),
     )
-    return dict(users=user_counts, txns=tx_counts, lifecycle=lifecycle, dups=dups, events=ev_counts)
+    return dict(users=user_counts, txns=tx_counts, dups=dups, events=ev_counts)
+
+
+def _one_row(c: dict) -> DataFrame:
+    """All counters of :func:`_anomaly_counts` side by side in one row: each table is
+    aggregated once, and the one-row results are joined, not rescanned per counter."""
+    return c["users"].crossJoin(c["txns"]).crossJoin(c["dups"]).crossJoin(c["events"])
 
 
 def anomaly_report(users: DataFrame, txns: DataFrame, events: DataFrame) -> DataFrame:
@@ -175,25 +189,22 @@ def anomaly_report(users: DataFrame, txns: DataFrame, events: DataFrame) -> Data
     transaction. Rows overlap: one row can break several rules.
     """
     window = windows.infer_month_window(txns, "created_at")
-    c = _anomaly_counts(users, txns, events, window)
-    spark = users.sparkSession
-    null_ids = F.lit(None).cast("bigint")
-    parts = [
-        c["users"].select(F.lit(0).alias("ord"), F.col("missing_email").alias("bad_rows"), null_ids.alias("distinct_ids")),
-        c["users"].select(F.lit(1), F.col("missing_signup"), null_ids),
-        c["lifecycle"].select(F.lit(2), F.col("n"), null_ids),
-        c["dups"].select(F.lit(3), F.col("rows_total"), F.col("distinct_ids")),
-        c["txns"].select(F.lit(4), F.col("missing_amount"), null_ids),
-        c["events"].select(F.lit(5), F.col("orphans"), null_ids),
-        c["events"].select(F.lit(6), F.col("missing_type"), null_ids),
-        c["events"].select(F.lit(7), F.col("out_of_window"), null_ids),
-    ]
-    stacked = reduce(DataFrame.union, parts)
-    names = spark.createDataFrame(list(enumerate(ANOMALIES)), "ord int, anomaly string")
+    wide = _one_row(_anomaly_counts(users, txns, events, window))
+    values = ["missing_email", "missing_signup", "n", "rows_total", "missing_amount", "orphans", "missing_type", "out_of_window"]
+    named = wide.select(
+        *[F.col(v).cast("bigint").alias(a) for v, a in zip(values, ANOMALIES)],
+        F.col("distinct_ids").cast("bigint").alias("_ids"),
+    )
+    order = F.create_map(*[x for i, a in enumerate(ANOMALIES) for x in (F.lit(a), F.lit(i))])
+    long = named.unpivot("_ids", list(ANOMALIES), "anomaly", "bad_rows")
     return (
-        stacked.join(F.broadcast(names), "ord")
-        .orderBy("ord")
-        .select("anomaly", F.col("bad_rows").cast("bigint"), F.col("distinct_ids").cast("bigint"))
+        long.withColumn("_ord", order[F.col("anomaly")])
+        .orderBy("_ord")
+        .select(
+            "anomaly",
+            "bad_rows",
+            F.when(F.col("anomaly") == ANOMALIES[3], F.col("_ids")).alias("distinct_ids"),
+        )
     )
 
 
@@ -214,21 +225,21 @@ AUDIT_COUNTERS = (
 
 def audit_counts(users: DataFrame, txns: DataFrame, events: DataFrame, window: DataFrame) -> DataFrame:
     """The ten audit counters as ``(counter, value)`` for an explicit window."""
-    c = _anomaly_counts(users, txns, events, window)
-    return _stack(
-        [
-            ("users_missing_email", c["users"], "missing_email"),
-            ("users_missing_signup_at", c["users"], "missing_signup"),
-            ("transactions_missing_amount", c["txns"], "missing_amount"),
-            ("transactions_before_signup_or_unknown_signup", c["lifecycle"], "n"),
-            ("transactions_duplicate_distinct_ids", c["dups"], "distinct_ids"),
-            ("transactions_duplicate_rows_total", c["dups"], "rows_total"),
-            ("transactions_duplicate_extra_rows", c["dups"], "extra_rows"),
-            ("events_missing_event_type", c["events"], "missing_type"),
-            ("events_orphan_user_id", c["events"], "orphans"),
-            ("events_out_of_window", c["events"], "out_of_window"),
-        ]
-    )
+    wide = _one_row(_anomaly_counts(users, txns, events, window))
+    source = {
+        "users_missing_email": "missing_email",
+        "users_missing_signup_at": "missing_signup",
+        "transactions_missing_amount": "missing_amount",
+        "transactions_before_signup_or_unknown_signup": "n",
+        "transactions_duplicate_distinct_ids": "distinct_ids",
+        "transactions_duplicate_rows_total": "rows_total",
+        "transactions_duplicate_extra_rows": "extra_rows",
+        "events_missing_event_type": "missing_type",
+        "events_orphan_user_id": "orphans",
+        "events_out_of_window": "out_of_window",
+    }
+    named = wide.select(*[F.col(source[c]).cast("bigint").alias(c) for c in AUDIT_COUNTERS])
+    return named.unpivot([], list(AUDIT_COUNTERS), "counter", "value")
 
 
 _WINDOW_CTE = """w AS (

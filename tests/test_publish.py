@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.text import strip_space
 from ledgerlens.operators import ingest
 from ledgerlens.plans import loads, publish, reports
 from ledgerlens.sources import snapshots
@@ -53,8 +54,8 @@ def test_csv_export_round_trip(spark, odd_dir):
     # Cast back by the load rules: the clean rows come back.
     typed = ingest.cast_typed(ingest.normalize_text(back), "transactions")
     clean = reports.clean_transactions(spark, odd_dir)
-    norm_clean = clean.withColumn("currency", F.regexp_replace("currency", r"(?U)^\s+|\s+$", "")).withColumn(
-        "status", F.regexp_replace("status", r"(?U)^\s+|\s+$", "")
+    norm_clean = clean.withColumn("currency", strip_space("currency")).withColumn(
+        "status", strip_space("status")
     )
     assert typed.exceptAll(norm_clean).count() == 0 and norm_clean.exceptAll(typed).count() == 0
 
