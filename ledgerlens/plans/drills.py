@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
+from ledgerlens.functions.random import uniform_sql
 from ledgerlens.operators import cleaning, faults, quality, sampling, windows
 from ledgerlens.sources.tables import default_output, materialize, read_table, read_tables
 
@@ -230,3 +231,90 @@ def fault_targets_vs_observed(spark: SparkSession, data_dir: str, month: str = D
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# The seeded jobs above with their default parameters, as DuckDB SQL over the same
+# tables. Draws use the same hash, so the rows match exactly.
+def _u(salt: str, key: str, seed: int = DEFAULT_SEED) -> str:
+    return uniform_sql(seed, salt, key)
+
+
+def _exact_sql(src: str, key: str, rate: float, salt: str) -> str:
+    """``src`` plus ``_hit``: the k = min(n, max(1, floor(n * rate))) smallest draws."""
+    return f"""(SELECT s.*, row_number() OVER (ORDER BY {_u(salt, 's.' + key)}, s.{key})
+        <= (SELECT least(count(*), greatest(1, CAST(floor(count(*) * {float(rate)}) AS BIGINT))) FROM {src}) AS _hit
+      FROM {src} s)"""
+
+
+_U_COLS = "user_id, first_name, last_name, email, country, signup_at"
+_T_COLS = "transaction_id, sender_user_id, receiver_user_id, amount, currency, status, created_at"
+_E_COLS = "event_id, user_id, event_type, event_ts, session_id, page, button_id, device, os, ip"
+
+SAMPLE_EXACT_SQL = f"SELECT user_id, _hit AS selected FROM {_exact_sql('users', 'user_id', 0.01, 'sample')}"
+
+INJECT_NULL_EMAILS_SQL = f"""
+SELECT user_id, first_name, last_name,
+       CASE WHEN {_u('null-rate:email', 'user_id')} >= 0.01 THEN email END AS email, country, signup_at
+FROM users
+"""
+
+INJECT_MISSING_AMOUNTS_SQL = f"""
+WITH clean AS ({cleaning.CLEAN_TRANSACTIONS_SQL})
+SELECT transaction_id, sender_user_id, receiver_user_id, CASE WHEN NOT _hit THEN amount END AS amount,
+       currency, status, created_at
+FROM {_exact_sql('clean', 'transaction_id', 0.01, 'null-exact:amount')}
+"""
+
+INJECT_MISSING_EVENT_TYPES_SQL = f"""
+WITH clean AS ({cleaning.CLEAN_APP_EVENTS_SQL})
+SELECT event_id, user_id, CASE WHEN NOT _hit THEN event_type END AS event_type, event_ts, session_id,
+       page, button_id, device, os, ip
+FROM {_exact_sql('clean', 'event_id', 0.005, 'null-exact:event_type')}
+"""
+
+INJECT_ORPHANS_SQL = f"""
+WITH clean AS ({cleaning.CLEAN_APP_EVENTS_SQL})
+SELECT event_id,
+       CASE WHEN _hit THEN (SELECT max(user_id) FROM users) + 1
+            + CAST(floor({_u('orphan-offset', 'event_id')} * 50) AS BIGINT) ELSE user_id END AS user_id,
+       event_type, event_ts, session_id, page, button_id, device, os, ip
+FROM {_exact_sql('clean', 'event_id', 0.01, 'orphan')}
+"""
+
+INJECT_OUT_OF_WINDOW_SQL = f"""
+WITH clean AS ({cleaning.CLEAN_APP_EVENTS_SQL})
+SELECT event_id, user_id, event_type,
+       CASE WHEN NOT _hit THEN event_ts
+            WHEN {_u('drift-side', 'event_id')} < 0.5
+              THEN TIMESTAMP '2026-01-01 00:00:00'
+                   + to_seconds(CAST(floor({_u('drift-offset', 'event_id')} * 432000) AS BIGINT) - 432000)
+            ELSE TIMESTAMP '2026-02-01 00:00:00'
+                   + to_seconds(CAST(floor({_u('drift-offset', 'event_id')} * 432000) AS BIGINT))
+       END AS event_ts,
+       session_id, page, button_id, device, os, ip
+FROM {_exact_sql('clean', 'event_id', 0.01, 'drift')}
+"""
+
+_ADOPTION_CASE = " ".join(f"WHEN '{c}' THEN {p}" for c, p in sampling.ADOPTION_RATES.items())
+
+FLAG_ADOPTERS_BY_COUNTRY_SQL = f"""
+SELECT user_id, country,
+       {_u('flag', 'user_id')} < (CASE country {_ADOPTION_CASE} ELSE {sampling.DEFAULT_ADOPTION} END) AS adopter
+FROM users WHERE signup_at IS NOT NULL
+"""
+
+
+def _label_case(weights: dict, u: str) -> str:
+    total = float(sum(weights.values()))
+    items = [(k, float(v)) for k, v in weights.items() if v > 0]
+    cum, parts = 0.0, []
+    for i, (label, w) in enumerate(items):
+        cum += w
+        parts.append(f"WHEN {u} * {total!r} < {cum!r} THEN '{label}'" if i < len(items) - 1 else f"ELSE '{label}'")
+    return "CASE " + " ".join(parts) + " END"
+
+
+ASSIGN_WEIGHTED_LABELS_SQL = f"""
+WITH clean AS ({cleaning.CLEAN_TRANSACTIONS_SQL})
+SELECT transaction_id, {_label_case(sampling.CURRENCY_WEIGHTS, _u('label', 'transaction_id'))} AS label FROM clean
+"""
