@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.status import COMPLETED
+from ledgerlens.operators.cleaning import CLEAN_APP_EVENTS_SQL, CLEAN_TRANSACTIONS_SQL
 
 def _seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 of a zone-less time."""
@@ -195,3 +196,49 @@ def transfer_funnel(clean_events: DataFrame, clean_txns: DataFrame) -> DataFrame
         (F.col("users") / F.lag("users").over(order)).alias("conversion_from_previous"),
         (F.col("users") / F.first("users").over(order)).alias("conversion_from_start"),
     ).orderBy("step")
+
+
+def _clean_sql():
+    return f"WITH ct AS ({CLEAN_TRANSACTIONS_SQL}), ce AS ({CLEAN_APP_EVENTS_SQL})"
+
+
+EVENT_TRANSACTION_ATTRIBUTION_SQL = f"""
+{_clean_sql()},
+ev AS (SELECT *, split_part(page, '?', 1) AS path FROM ce),
+best AS (
+  SELECT t.transaction_id, t.sender_user_id, t.created_at, e.event_id, e.session_id, e.event_type, e.path,
+         e.event_ts, e.button_id,
+         row_number() OVER (PARTITION BY t.transaction_id ORDER BY e.event_ts DESC NULLS LAST, e.event_id DESC NULLS LAST) AS rn
+  FROM ct t LEFT JOIN ev e ON e.user_id = t.sender_user_id AND e.event_ts <= t.created_at
+)
+SELECT transaction_id, sender_user_id, created_at, event_id, session_id, event_type, path AS page, event_ts,
+       CAST(date_diff('second', event_ts, created_at) AS BIGINT) AS seconds_before,
+       CASE WHEN event_id IS NOT NULL
+            THEN coalesce(starts_with(path, '/transfer') OR button_id = '{TRANSFER_SUBMIT_BUTTON}', false) END AS in_transfer_flow
+FROM best WHERE rn = 1
+"""
+
+TRANSFER_FUNNEL_SQL = f"""
+{_clean_sql()},
+ev AS (SELECT user_id, event_ts AS ts, event_type, split_part(page, '?', 1) AS path, button_id FROM ce),
+s1 AS (SELECT user_id, min(ts) AS at FROM ev WHERE event_type = 'login' GROUP BY 1),
+s2 AS (SELECT e.user_id, min(e.ts) AS at FROM ev e JOIN s1 ON s1.user_id = e.user_id
+       WHERE e.path = '{TRANSFER_START_PAGE}' AND e.ts >= s1.at GROUP BY 1),
+s3 AS (SELECT e.user_id, min(e.ts) AS at FROM ev e JOIN s2 ON s2.user_id = e.user_id
+       WHERE e.path = '{TRANSFER_CONFIRM_PAGE}' AND e.ts >= s2.at GROUP BY 1),
+s4 AS (SELECT e.user_id, min(e.ts) AS at FROM ev e JOIN s3 ON s3.user_id = e.user_id
+       WHERE e.button_id = '{TRANSFER_SUBMIT_BUTTON}' AND e.ts >= s3.at GROUP BY 1),
+s5 AS (SELECT t.sender_user_id AS user_id, min(t.created_at) AS at FROM ct t JOIN s4 ON s4.user_id = t.sender_user_id
+       WHERE t.status = 'completed' AND t.created_at >= s4.at GROUP BY 1),
+c AS (
+  SELECT 1 AS step, 'login' AS step_name, (SELECT count(*) FROM s1) AS users
+  UNION ALL SELECT 2, 'transfer_started', (SELECT count(*) FROM s2)
+  UNION ALL SELECT 3, 'transfer_confirmed', (SELECT count(*) FROM s3)
+  UNION ALL SELECT 4, 'transfer_submitted', (SELECT count(*) FROM s4)
+  UNION ALL SELECT 5, 'transfer_completed', (SELECT count(*) FROM s5)
+)
+SELECT step, step_name, CAST(users AS BIGINT) AS users,
+       users / lag(users) OVER (ORDER BY step) AS conversion_from_previous,
+       users / first_value(users) OVER (ORDER BY step) AS conversion_from_start
+FROM c ORDER BY step
+"""

@@ -318,3 +318,116 @@ ASSIGN_WEIGHTED_LABELS_SQL = f"""
 WITH clean AS ({cleaning.CLEAN_TRANSACTIONS_SQL})
 SELECT transaction_id, {_label_case(sampling.CURRENCY_WEIGHTS, _u('label', 'transaction_id'))} AS label FROM clean
 """
+
+INJECT_DUPLICATE_IDS_SQL = f"""
+WITH clean AS ({cleaning.CLEAN_TRANSACTIONS_SQL}),
+numbered AS (SELECT *, row_number() OVER (ORDER BY created_at, transaction_id) AS _ord FROM clean),
+later AS (SELECT * FROM numbered WHERE _ord > 1),
+k AS (SELECT CASE WHEN count(*) + 1 > 2
+                  THEN least(count(*), greatest(1, CAST(floor((count(*) + 1) * 0.01) AS BIGINT))) ELSE 0 END AS k
+      FROM later),
+marked AS (
+  SELECT l.*, row_number() OVER (ORDER BY {_u('duplicate', 'l.transaction_id')}, l.transaction_id) <= (SELECT k FROM k) AS _hit
+  FROM later l
+)
+SELECT {_T_COLS} FROM numbered WHERE _ord = 1
+UNION ALL
+SELECT CASE WHEN m._hit THEN s.transaction_id ELSE m.transaction_id END AS transaction_id,
+       m.sender_user_id, m.receiver_user_id, m.amount, m.currency, m.status, m.created_at
+FROM marked m
+LEFT JOIN numbered s
+  ON m._hit AND s._ord = CAST(floor({_u('duplicate-source', 'm.transaction_id')} * (m._ord - 1)) AS BIGINT) + 1
+"""
+
+INJECT_BACKDATED_SQL = f"""
+WITH clean AS ({cleaning.CLEAN_TRANSACTIONS_SQL}),
+eligible AS (
+  SELECT user_id AS _cand, signup_at AS _since, row_number() OVER (ORDER BY user_id) AS _idx
+  FROM users WHERE signup_at > TIMESTAMP '2026-01-01 00:00:00' + INTERVAL 3 DAY
+),
+m AS (SELECT count(*) AS m FROM eligible),
+marked AS (SELECT * FROM {_exact_sql('clean', 'transaction_id', 0.02, 'backdate')}),
+chosen AS (
+  SELECT c.*, e._cand, e._since
+  FROM marked c, m
+  LEFT JOIN eligible e
+    ON e._idx = CAST(floor({_u('backdate-user', 'c.transaction_id')} * m.m) AS BIGINT) + 1
+  WHERE c._hit AND m.m > 0
+)
+SELECT {_T_COLS} FROM marked, m WHERE NOT (_hit AND m.m > 0)
+UNION ALL
+SELECT transaction_id,
+       CASE WHEN {_u('backdate-side', 'transaction_id')} < 0.5 THEN _cand ELSE sender_user_id END,
+       CASE WHEN {_u('backdate-side', 'transaction_id')} < 0.5 THEN receiver_user_id ELSE _cand END,
+       amount, currency, status,
+       TIMESTAMP '2026-01-01 00:00:00' + to_seconds(CAST(floor({_u('backdate-time', 'transaction_id')} * date_diff(
+           'second', TIMESTAMP '2026-01-01 00:00:00',
+           greatest(TIMESTAMP '2026-01-01 01:00:00', _since - INTERVAL 1 MINUTE))) AS BIGINT))
+FROM chosen
+"""
+
+_SENDER_WEIGHT_CASE = " ".join(f"WHEN '{c}' THEN {w}" for c, w in sampling.SENDER_WEIGHTS.items())
+
+SAMPLE_SENDERS_WEIGHTED_SQL = f"""
+WITH w AS (
+  SELECT user_id, CAST(CASE country {_SENDER_WEIGHT_CASE} ELSE {sampling.DEFAULT_SENDER_WEIGHT} END AS DECIMAL(38,12)) AS w
+  FROM users WHERE signup_at IS NOT NULL
+),
+line AS (SELECT user_id, sum(w) OVER (ORDER BY user_id) AS hi, w FROM w WHERE w > 0),
+iv AS (SELECT user_id, CAST(hi - w AS DOUBLE) AS lo, CAST(hi AS DOUBLE) AS hi FROM line),
+total AS (SELECT CAST(sum(w) AS DOUBLE) AS t FROM w WHERE w > 0),
+draws AS (SELECT d.draw_id, {uniform_sql(DEFAULT_SEED, 'draw', 'd.draw_id')} * total.t AS x
+          FROM range(5000) d(draw_id), total)
+SELECT CAST(d.draw_id AS BIGINT) AS draw_id, iv.user_id FROM draws d JOIN iv ON iv.lo <= d.x AND d.x < iv.hi
+"""
+
+PAIR_WITH_PEER_SQL = f"""
+WITH u AS (SELECT user_id AS _key, country AS _grp FROM users WHERE signup_at IS NOT NULL),
+numbered AS (SELECT *, row_number() OVER (ORDER BY _grp ASC NULLS LAST, _key) AS _ord FROM u),
+sizes AS (SELECT _grp, min(_ord) AS _first, count(*) AS _g FROM numbered WHERE _grp IS NOT NULL GROUP BY _grp),
+n AS (SELECT count(*) AS _n FROM numbered),
+ctx AS (
+  SELECT x.*, s._first, s._g, n._n,
+         {uniform_sql(DEFAULT_SEED, 'peer-same', 'x._key')} AS us,
+         {uniform_sql(DEFAULT_SEED, 'peer-group', 'x._key')} AS ug,
+         {uniform_sql(DEFAULT_SEED, 'peer-any', 'x._key')} AS ua
+  FROM numbered x LEFT JOIN sizes s ON s._grp = x._grp CROSS JOIN n
+),
+picks AS (
+  SELECT _key, _grp,
+    CASE WHEN _n >= 2 THEN
+      CASE WHEN us < 0.65 AND _g >= 2
+        THEN _first + (((_ord - _first) + 1 + CAST(floor(ug * (_g - 1)) AS BIGINT)) % _g + _g) % _g
+        ELSE (((_ord - 1) + 1 + CAST(floor(ua * (_n - 1)) AS BIGINT)) % _n + _n) % _n + 1
+      END
+    END AS _target
+  FROM ctx
+)
+SELECT p._key AS user_id, q._key AS peer_user_id, coalesce(p._grp = q._grp, false) AS same_country
+FROM picks p LEFT JOIN numbered q ON q._ord = p._target
+"""
+
+
+def _target_sql() -> str:
+    rows = []
+    for fault, rate in FAULT_RATES.items():
+        table = FAULT_TABLES[fault]
+        counter = "transactions_duplicate_extra_rows" if fault == "transactions_duplicate_rows" else fault
+        if fault == "transactions_duplicate_rows":
+            extra = (
+                "(SELECT value FROM audit WHERE counter = 'transactions_duplicate_rows_total')",
+                "(SELECT value FROM audit WHERE counter = 'transactions_duplicate_distinct_ids')",
+            )
+        else:
+            extra = ("CAST(NULL AS BIGINT)", "CAST(NULL AS BIGINT)")
+        rows.append(
+            f"SELECT '{fault}' AS fault, "
+            f"CAST(greatest(1, floor((SELECT count(*) FROM {table}) * {rate})) AS BIGINT) AS target, "
+            f"(SELECT value FROM audit WHERE counter = '{counter}') AS observed, "
+            f"{extra[0]} AS duplicate_rows_total, {extra[1]} AS duplicate_distinct_ids"
+        )
+    body = "\nUNION ALL ".join(rows)
+    return f"WITH audit AS ({quality.ANOMALY_AUDIT_SQL})\n{body}\n"
+
+
+FAULT_TARGETS_VS_OBSERVED_SQL = _target_sql()
