@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.text import strip_space
 from ledgerlens.operators import windows
-from ledgerlens.operators.cleaning import PARTIES
+from ledgerlens.operators.cleaning import CLEAN_TRANSACTIONS_SQL, PARTIES
 
 
 def null_counts(df: DataFrame, cols, table: str | None = None) -> DataFrame:
@@ -242,6 +243,53 @@ def audit_counts(users: DataFrame, txns: DataFrame, events: DataFrame, window: D
     return named.unpivot([], list(AUDIT_COUNTERS), "counter", "value")
 
 
+# Coded columns and the letter case of their canonical spelling.
+CODE_COLUMNS = {
+    ("users", "country"): "upper",
+    ("transactions", "currency"): "upper",
+    ("transactions", "status"): "lower",
+    ("app_events", "event_type"): "lower",
+    ("app_events", "device"): "lower",
+}
+
+
+def nonstandard_code_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """Coded values not in their canonical spelling (surrounding white space or the
+    wrong letter case, such as ``'btc'`` or ``'Completed '``), with the canonical form
+    and the rows holding each. Trusted rules match codes exactly, so these rows fall
+    into groups of their own or rank as unknown statuses."""
+    parts = []
+    for (table, column), case in CODE_COLUMNS.items():
+        fold = F.upper if case == "upper" else F.lower
+        canonical = fold(strip_space(F.col(column)))
+        parts.append(
+            tables[table]
+            .where(F.col(column).isNotNull() & (F.col(column) != canonical))
+            .groupBy(F.col(column).alias("raw_value"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+            .select(
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                "raw_value",
+                fold(strip_space(F.col("raw_value"))).alias("canonical_value"),
+                "rows",
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def suspicious_transfers(clean_txns: DataFrame) -> DataFrame:
+    """Trusted transfers kept on purpose that deserve a look: transfers to oneself and
+    zero or negative amounts, with a flag for each."""
+    self_transfer = F.col("sender_user_id") == F.col("receiver_user_id")
+    non_positive = F.col("amount") <= 0
+    return (
+        clean_txns.withColumn("self_transfer", self_transfer)
+        .withColumn("non_positive_amount", non_positive)
+        .where(F.col("self_transfer") | F.col("non_positive_amount"))
+    )
+
+
 _WINDOW_CTE = """w AS (
   SELECT CAST(date_trunc('month', min(created_at)) AS TIMESTAMP) AS s,
          CAST(date_trunc('month', min(created_at)) + INTERVAL 1 MONTH AS TIMESTAMP) AS e
@@ -389,3 +437,29 @@ SELECT counter, CAST(value AS BIGINT) AS value FROM (
 
 
 ANOMALY_AUDIT_SQL = anomaly_audit_sql("2026-01")
+
+
+def _code_sql() -> str:
+    ws = "'^[\\s\\v\\p{Z}\\x{0085}]+|[\\s\\v\\p{Z}\\x{0085}]+$'"
+    parts = []
+    for (table, column), case in CODE_COLUMNS.items():
+        canon = f"{case}(regexp_replace({column}, {ws}, '', 'g'))"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS raw_value, "
+            f"{canon} AS canonical_value, CAST(count(*) AS BIGINT) AS rows FROM {table} "
+            f"WHERE {column} IS NOT NULL AND {column} <> {canon} GROUP BY {column}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+NONSTANDARD_CODE_VALUES_SQL = _code_sql()
+
+
+def _suspicious_sql() -> str:
+    return f"""
+SELECT *, sender_user_id = receiver_user_id AS self_transfer, amount <= 0 AS non_positive_amount
+FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE sender_user_id = receiver_user_id OR amount <= 0
+"""
+
+
+SUSPICIOUS_TRANSFERS_SQL = _suspicious_sql()

@@ -200,3 +200,11 @@ def transfer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_transaction_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     t = clean_tables(spark, data_dir)
     return journeys.event_transaction_attribution(t["clean_transactions"], t["clean_app_events"])
+
+
+def nonstandard_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.nonstandard_code_values(read_tables(spark, data_dir))
+
+
+def suspicious_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.suspicious_transfers(clean_transactions(spark, data_dir))

@@ -41,6 +41,8 @@ CASES = [
     ("daily_active_users_series", reports.daily_active_users_series, metrics.DAILY_ACTIVE_USERS_SERIES_SQL, False),
     ("dau_summary", reports.dau_summary, metrics.DAU_SUMMARY_SQL, False),
     ("session_summary", reports.session_summary, metrics.SESSION_SUMMARY_SQL, False),
+    ("nonstandard_code_values", reports.nonstandard_code_values, quality.NONSTANDARD_CODE_VALUES_SQL, False),
+    ("suspicious_transfers", reports.suspicious_transfers, quality.SUSPICIOUS_TRANSFERS_SQL, False),
 ]
 
 
