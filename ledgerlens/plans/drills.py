@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.functions.random import uniform_sql
 from ledgerlens.operators import cleaning, faults, quality, sampling, windows
+from ledgerlens.sources import snapshots
 from ledgerlens.sources.tables import default_output, materialize, read_table, read_tables
 
 DEFAULT_SEED = 42
@@ -151,7 +152,7 @@ def fault_injection_drill(
     """Inject the default faults into copies of the clean tables, audit the copies for
     ``month``, and return ``(fault, injected, detected)`` per fault.
 
-    The corrupted copies are written under ``out_dir`` for inspection. ``injected`` is
+    The corrupted copies are published under ``out_dir`` for inspection. ``injected`` is
     the number of rows each injector changed by rule (0 for backdating when no user
     signed up late enough to be eligible).
     """
@@ -173,10 +174,9 @@ def fault_injection_drill(
     bad_events = faults.inject_out_of_window(
         materialize(bad_events, "drill-app-events"), "event_id", "event_ts", window, r["events_out_of_window"], seed
     )
-    bad_txns.write.mode("overwrite").parquet(f"{out_dir}/transactions")
-    bad_events.write.mode("overwrite").parquet(f"{out_dir}/app_events")
-    bad_txns = spark.read.parquet(f"{out_dir}/transactions")
-    bad_events = spark.read.parquet(f"{out_dir}/app_events")
+    version = snapshots.publish(spark, out_dir, {"transactions": bad_txns, "app_events": bad_events})
+    bad_txns = snapshots.read_published(spark, out_dir, "transactions", version)
+    bad_events = snapshots.read_published(spark, out_dir, "app_events", version)
     audit = quality.audit_counts(users, bad_txns, bad_events, window)
 
     n_tx = txns.agg(F.count(F.lit(1)).alias("n"))

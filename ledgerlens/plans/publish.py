@@ -127,13 +127,26 @@ def trusted_metrics_report(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def export_clean_transactions_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write clean transactions as a headed CSV folder in the fixed column order,
-    replacing the folder, and return the written files read back as text."""
+    """Write clean transactions as a headed CSV folder in the fixed column order and
+    return the written files read back as text.
+
+    Each export is a new version under ``out_dir`` that replaces the previous one as
+    the current export once it is complete (see :func:`current_csv_export`); earlier
+    exports are left in place, never deleted.
+    """
     out_dir = out_dir or default_output(spark, data_dir, "clean_transactions_csv")
     t = read_tables(spark, data_dir)
     cols = schemas.columns(schemas.TRANSACTIONS)
-    csv.csv_sink(cleaning.clean_transactions(t[schemas.TRANSACTIONS], t[schemas.USERS]), out_dir, cols)
-    return csv.csv_text_scan(spark, out_dir, cols)
+    version = snapshots.new_version()
+    path = snapshots.version_path(out_dir, version, "clean_transactions")
+    csv.csv_sink(cleaning.clean_transactions(t[schemas.TRANSACTIONS], t[schemas.USERS]), path, cols)
+    snapshots.commit(spark, out_dir, version, ["clean_transactions"])
+    return csv.csv_text_scan(spark, path, cols)
+
+
+def current_csv_export(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the latest complete CSV export under ``out_dir``."""
+    return snapshots.version_path(out_dir, snapshots.current_version(spark, out_dir), "clean_transactions")
 
 
 TRUSTED_METRICS_REPORT_SQL = f"""

@@ -46,7 +46,8 @@ def csv_text_scan(spark: SparkSession, path: str, columns: list[str], multiline:
 
 
 def csv_sink(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Write headed CSV in a fixed column order, replacing ``path``.
+    """Write headed CSV in a fixed column order to the new folder ``path`` (an existing
+    folder is an error: nothing is overwritten).
 
     NULL is an empty field; timestamps are written in whole seconds without a zone;
     decimals keep their scale. Fields holding the delimiter, quotes or line breaks are
@@ -56,7 +57,7 @@ def csv_sink(df: DataFrame, path: str, columns: list[str] | None = None) -> None
     cols = columns or df.columns
     out = df.select(*cols)
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .options(
             header=True,
             nullValue="",

@@ -5,7 +5,8 @@ new users beside old transactions. Each publish writes every table under a fresh
 version folder, and only then appends one row naming that version to a small commit
 log. Readers resolve the latest committed version. A run that stops half way leaves an
 uncommitted folder that no reader ever sees; a rerun publishes a new version with the
-same content. Nothing is deleted.
+same content. Nothing is ever deleted or overwritten: every write goes to a folder
+made fresh for it, and the log only grows.
 """
 
 from __future__ import annotations
@@ -20,18 +21,32 @@ from pyspark.sql.utils import AnalysisException
 _LOG = "_commits"
 
 
+def new_version() -> str:
+    """A fresh, time-ordered version name."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"v{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def version_path(root: str, version: str, name: str) -> str:
+    return f"{root}/versions/{version}/{name}"
+
+
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
     """Write ``tables`` as a new version under ``root`` and commit it; return the version."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
+    version = new_version()
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{root}/versions/{version}/{name}")
-    commit = spark.createDataFrame(
+        df.write.mode("errorifexists").parquet(version_path(root, version, name))
+    commit(spark, root, version, tables)
+    return version
+
+
+def commit(spark: SparkSession, root: str, version: str, tables) -> None:
+    """Make a fully written version current: append its row to the commit log."""
+    row = spark.createDataFrame(
         [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(sorted(tables)))],
         "version string, committed_at timestamp_ntz, tables string",
     )
-    commit.coalesce(1).write.mode("append").parquet(f"{root}/{_LOG}")
-    return version
+    row.coalesce(1).write.mode("append").parquet(f"{root}/{_LOG}")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
@@ -49,4 +64,4 @@ def read_published(spark: SparkSession, root: str, name: str, version: str | Non
     v = version or current_version(spark, root)
     if v is None:
         raise FileNotFoundError(f"nothing is published under {root}")
-    return spark.read.parquet(f"{root}/versions/{v}/{name}")
+    return spark.read.parquet(version_path(root, v, name))

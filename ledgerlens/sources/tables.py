@@ -21,15 +21,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a folder. Typed tables are checked against their schema."""
-    df = spark.read.parquet(table_path(folder, name))
+    """Read one table of a folder.
+
+    Typed tables are read with their declared schema, so no file footer is opened to
+    infer it and a column stored under another type fails loudly. Raw deliveries are
+    read as stored, since they may carry extra columns.
+    """
     if name in schemas.SCHEMAS:
-        want = schemas.SCHEMAS[name]
-        missing = [f.name for f in want.fields if f.name not in df.columns]
-        if missing:
-            raise ValueError(f"table {name} lacks columns {missing}")
-        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in want.fields])
-    return df
+        return spark.read.schema(schemas.SCHEMAS[name]).parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, names=schemas.TYPED_TABLES) -> dict[str, DataFrame]:
@@ -56,18 +56,6 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return output_folder(spark, "runs", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Full refresh of a Parquet table: overwrite, then read the written rows back.
-
-    A rerun with the same input writes the same table.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` once to a fresh run folder and return a DataFrame reading it.
 
@@ -75,7 +63,7 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     after a lost executor, neither recompute it nor see a different answer.
     """
     path = run_folder(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
