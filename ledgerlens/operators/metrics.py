@@ -127,6 +127,12 @@ def approx_daily_active_users(clean_events: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
+def exact_median(df: DataFrame, col: str) -> DataFrame:
+    """One row: the exact median of ``col``, the mean of the two middle values for an
+    even count (``percentile_approx`` would return one of them instead)."""
+    return df.agg(F.median(col).cast("double").alias("median"))
+
+
 def daily_series(daily: DataFrame, window: DataFrame) -> DataFrame:
     """``(date, dau)`` for every day of the window, 0 on silent days; active dates
     outside the window are dropped. A NULL window yields one row (NULL, 0)."""

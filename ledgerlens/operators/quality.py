@@ -136,10 +136,25 @@ def check_unique_key(df: DataFrame, key: str, strict: bool = False) -> DataFrame
     """Repeated keys of ``df``; in strict mode, raise if any key repeats."""
     dups = duplicate_keys(df, key)
     if strict and not dups.isEmpty():
-        raise ValueError(f"key {key} is repeated")
+        raise KeyViolationError(f"key {key} is repeated: {dups.limit(5).collect()}")
     return dups
 
 
+class KeyViolationError(ValueError):
+    """A strict key check found repeated keys or dangling references."""
+
+
+def check_foreign_key(
+    child: DataFrame, roles: dict[str, str], parent: DataFrame, key: str = "user_id", strict: bool = False
+) -> DataFrame:
+    """References of ``child`` (role name to column) that match no ``parent`` key;
+    NULL passes. In strict mode, raise if any reference dangles."""
+    orphans = orphan_references(child, roles, parent, key)
+    if strict and not orphans.isEmpty():
+        raise KeyViolationError(f"dangling references: {orphans.limit(5).collect()}")
+    return orphans
+
+
 # Anomaly names of the report, in report order.
 ANOMALIES = (
     "users_missing_email",

@@ -96,3 +96,93 @@ def test_strict_load_refuses_and_publishes_nothing(spark, sf001):
     with pytest.raises(loads.QuarantineError):
         loads.build_payments_tables(spark, sf001, out, strict=True)
     assert snapshots.current_version(spark, out) is None
+
+
+def _write(folder, name, text):
+    import os
+
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+        f.write(text)
+
+
+# Made-up deliveries for the tests: padded fields, a reordered header with an extra
+# column, a missing column, a repeated key and a dangling party.
+USERS_CSV = (
+    "signup_at,user_id,first_name,last_name,email,country,referral_code\n"
+    "2026-01-01 00:00:00, 1 ,Ana,Reis,ana@example.com,PT,R1\n"
+    "2026-01-05 12:00:00,2,Bo,Lind,,FR,R2\n"
+    " 2026-01-05 12:00:00\t,2,Bo, Lind ,  ,FR,R2\n"
+    ",3,Cy,Marsh,cy@example.com,FR,R3\n"
+    "2026-01-02 09:30:00,1.0,Ed,Ortiz,ed@example.com, DE ,R4\n"
+)
+TXNS_CSV = (
+    "transaction_id,sender_user_id,receiver_user_id,amount,currency,status,created_at\n"
+    "t01,1,2, 10.5 ,EUR,completed,2026-01-05 12:00:00\n"
+    "t02,1,9,20.00,EUR,completed,2026-01-06 00:00:00\n"
+    "t03,1,2,\"12,50\",EUR,completed,2026-01-06 00:00:00\n"
+)
+EVENTS_CSV = (
+    "event_id,user_id,event_type,event_ts,session_id,page,device,os,ip\n"
+    "e01,1,login,2026-01-01 00:00:00,s01,/home,ios,iOS 18,192.0.2.1\n"
+    "e02,1,logout,2026-01-01 01:00:00,s01,/home,ios,iOS 18,192.0.2.1\n"
+    "e02,1,logout,2026-01-01 01:00:01,s01,/home,ios,iOS 18,192.0.2.1\n"
+)
+
+
+def test_csv_delivery_end_to_end(spark):
+    folder = tempfile.mkdtemp(prefix="ledgerlens-delivery-")
+    _write(folder, "users.csv", USERS_CSV)
+    _write(folder, "transactions.csv", TXNS_CSV)
+    _write(folder, "app_events.csv", EVENTS_CSV)
+    raw = loads.read_csv_delivery(spark, folder)
+    out = tempfile.mkdtemp(prefix="ledgerlens-load-")
+    counts = {r["table_name"]: tuple(r)[1:] for r in loads.publish_payments_tables(spark, raw, out).collect()}
+    # users: the two rows of user 2 differ only in padding and collapse; '1.0' is malformed.
+    assert counts == {"users": (5, 3, 1), "transactions": (3, 1, 2), "app_events": (3, 1, 2)}
+    users = {r["user_id"]: r for r in snapshots.read_published(spark, out, "users").collect()}
+    assert set(users) == {1, 2, 3} and users[3]["signup_at"] is None
+    tx = snapshots.read_published(spark, out, "transactions").collect()
+    assert [(r["transaction_id"], str(r["amount"])) for r in tx] == [("t01", "10.50")]
+    ev = snapshots.read_published(spark, out, "app_events").collect()
+    assert [(r["event_id"], r["button_id"]) for r in ev] == [("e01", None)]
+    reasons = sorted((r["table_name"], r["reason"]) for r in snapshots.read_published(spark, out, "quarantine").collect())
+    assert reasons == [
+        ("app_events", "conflicting_versions"), ("app_events", "conflicting_versions"),
+        ("transactions", "malformed_value"), ("transactions", "unknown_party"),
+        ("users", "malformed_value"),
+    ]
+
+
+def test_strict_csv_delivery_writes_nothing(spark):
+    import os
+
+    import pytest
+
+    folder = tempfile.mkdtemp(prefix="ledgerlens-delivery-")
+    _write(folder, "users.csv", USERS_CSV)
+    _write(folder, "transactions.csv", TXNS_CSV)
+    _write(folder, "app_events.csv", EVENTS_CSV)
+    out = tempfile.mkdtemp(prefix="ledgerlens-load-")
+    with pytest.raises(loads.QuarantineError):
+        loads.publish_payments_tables(spark, loads.read_csv_delivery(spark, folder), out, strict=True)
+    assert os.listdir(out) == []
+
+
+def test_strict_cast_and_key_checks(spark):
+    import pytest
+
+    from ledgerlens.operators import quality
+
+    raw = spark.createDataFrame([("1", "a"), ("1.0", "b")], "user_id string, first_name string")
+    with pytest.raises(ingest.MalformedValueError):
+        ingest.load_table(raw, "users", strict=True)
+    assert ingest.load_table(raw.limit(1), "users", strict=True).first()["user_id"] == 1
+    users = spark.createDataFrame([(1,), (1,), (2,)], "user_id long")
+    with pytest.raises(quality.KeyViolationError):
+        quality.check_unique_key(users, "user_id", strict=True)
+    txns = spark.createDataFrame([(1, 2), (1, 7), (None, 2)], "sender_user_id long, receiver_user_id long")
+    roles = {"sender": "sender_user_id", "receiver": "receiver_user_id"}
+    with pytest.raises(quality.KeyViolationError):
+        quality.check_foreign_key(txns, roles, users.distinct(), strict=True)
+    assert [tuple(r) for r in quality.check_foreign_key(txns, roles, users.distinct()).collect()] == [("receiver", 7, 1)]
