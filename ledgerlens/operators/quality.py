@@ -113,9 +113,17 @@ def lifecycle_violations(
 
 
 def orphan_rows(child: DataFrame, fk: str, parent: DataFrame, key: str = "user_id") -> DataFrame:
-    """Child rows whose non-NULL ``fk`` matches no parent ``key`` (a left-anti join)."""
+    """Child rows whose non-NULL ``fk`` matches no parent ``key``.
+
+    The distinct references are checked first (a map-side distinct, then an anti join
+    of one row per reference), and the child rows are then picked by that usually small
+    set of dangling ids, which adaptive execution broadcasts when its measured size
+    allows: the child table is not shuffled to find a few orphans.
+    """
     keys = parent.select(F.col(key).alias("_parent_key"))
-    return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == keys["_parent_key"], "left_anti")
+    refs = child.where(F.col(fk).isNotNull()).select(F.col(fk).alias("_ref")).distinct()
+    dangling = refs.join(keys, refs["_ref"] == keys["_parent_key"], "left_anti")
+    return child.join(dangling, child[fk] == dangling["_ref"], "left_semi")
 
 
 def orphan_references(facts: DataFrame, roles: dict[str, str], parent: DataFrame, key: str = "user_id") -> DataFrame:
@@ -181,14 +189,25 @@ def _anomaly_counts(users: DataFrame, txns: DataFrame, events: DataFrame, window
         F.count_if(lifecycle_flag("created_at", added)).alias("n"),
     )
     dups = duplicate_summary(txns, "transaction_id")
-    known = users.select(F.col("user_id").alias("_k"), F.lit(True).alias("_known"))
-    ev = windows.with_window(events.join(known, events["user_id"] == known["_k"], "left"), window)
+    # Events are counted per user first (combined map-side), so the join to users
+    # carries one row per distinct user, not one per event.
     start, end = windows.window_bounds_ts()
     ts = F.col("event_ts")
+    per_user = (
+        windows.with_window(events, window)
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count_if(F.col("event_type").isNull()).alias("_missing_type"),
+            F.count_if(ts.isNotNull() & ((ts < start) | (ts >= end))).alias("_outside"),
+        )
+    )
+    known = users.select(F.col("user_id").alias("_k"), F.lit(True).alias("_known"))
+    ev = per_user.join(known, per_user["user_id"] == known["_k"], "left")
     ev_counts = ev.agg(
-        F.count_if(F.col("user_id").isNotNull() & F.col("_known").isNull()).alias("orphans"),
-        F.count_if(F.col("event_type").isNull()).alias("missing_type"),
-        F.count_if(ts.isNotNull() & ((ts < start) | (ts >= end))).alias("out_of_window"),
+        F.coalesce(F.sum(F.when(F.col("user_id").isNotNull() & F.col("_known").isNull(), F.col("_rows"))), F.lit(0)).alias("orphans"),
+        F.coalesce(F.sum("_missing_type"), F.lit(0)).alias("missing_type"),
+        F.coalesce(F.sum("_outside"), F.lit(0)).alias("out_of_window"),
     )
     return dict(users=user_counts, txns=tx_counts, dups=dups, events=ev_counts)
 
