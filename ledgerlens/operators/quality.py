@@ -312,6 +312,27 @@ def nonstandard_code_values(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def email_key(c: str = "email"):
+    """An email folded for comparison: trimmed, lower case, and without a ``+tag`` in
+    the local part (``Ana+promo@x.test`` and ``ana@x.test`` are one mailbox)."""
+    return F.regexp_replace(F.lower(strip_space(F.col(c))), r"\+[^@]*@", "@")
+
+
+def duplicate_user_emails(users: DataFrame) -> DataFrame:
+    """Mailboxes shared by several users: ``(email_key, users, rows)`` for each folded
+    email held by two or more distinct user ids. Counted, not listed: a mailbox used
+    by very many accounts costs one partial count per task."""
+    return (
+        users.where(F.col("email").isNotNull())
+        .groupBy(email_key().alias("email_key"))
+        .agg(
+            F.count_distinct("user_id").cast("bigint").alias("users"),
+            F.count(F.lit(1)).cast("bigint").alias("rows"),
+        )
+        .where(F.col("users") > 1)
+    )
+
+
 def suspicious_transfers(clean_txns: DataFrame) -> DataFrame:
     """Trusted transfers kept on purpose that deserve a look: transfers to oneself and
     zero or negative amounts, with a flag for each."""
@@ -497,3 +518,10 @@ FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE sender_user_id = receiver_user_id OR amoun
 
 
 SUSPICIOUS_TRANSFERS_SQL = _suspicious_sql()
+
+DUPLICATE_USER_EMAILS_SQL = """
+SELECT regexp_replace(lower(regexp_replace(email, '^[\\s\\v\\p{Z}\\x{0085}]+|[\\s\\v\\p{Z}\\x{0085}]+$', '', 'g')),
+                      '\\+[^@]*@', '@') AS email_key,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(count(*) AS BIGINT) AS rows
+FROM users WHERE email IS NOT NULL GROUP BY 1 HAVING count(DISTINCT user_id) > 1
+"""

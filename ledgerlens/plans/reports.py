@@ -208,3 +208,7 @@ def nonstandard_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.suspicious_transfers(clean_transactions(spark, data_dir))
+
+
+def duplicate_user_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_user_emails(read_table(spark, data_dir, schemas.USERS))

@@ -43,6 +43,7 @@ CASES = [
     ("session_summary", reports.session_summary, metrics.SESSION_SUMMARY_SQL, False),
     ("nonstandard_code_values", reports.nonstandard_code_values, quality.NONSTANDARD_CODE_VALUES_SQL, False),
     ("suspicious_transfers", reports.suspicious_transfers, quality.SUSPICIOUS_TRANSFERS_SQL, False),
+    ("duplicate_user_emails", reports.duplicate_user_emails, quality.DUPLICATE_USER_EMAILS_SQL, False),
 ]
 
 
