@@ -183,3 +183,27 @@ def test_rejections_law_on_edge(edge):
     assert reasons[("t05", D("55.00"))] == "lower_priority_duplicate"
     assert reasons[("t03", D("30.00"))] == "invalid_party"
     assert reasons[("t07", D("77.00"))] == "lower_priority_duplicate"
+
+
+def test_shared_mailboxes_fold_case_space_and_tags(spark):
+    # Made-up addresses for the test.
+    df = spark.createDataFrame(
+        [(1, "Ana+promo@x.test"), (2, " ana@x.test"), (3, "bo@x.test"), (4, "BO@X.TEST"), (4, "bo@x.test"), (5, None)],
+        "user_id long, email string",
+    )
+    got = sorted(tuple(r) for r in quality.duplicate_user_emails(df).collect())
+    assert got == [("ana@x.test", 2, 2), ("bo@x.test", 2, 3)]
+
+
+def test_nonstandard_codes_and_suspicious_transfers(spark, edge):
+    users, txns, events = edge
+    odd = spark.createDataFrame(
+        [("x1", 1, 1, D("0.00"), "btc", "Completed ", T(2026, 1, 9)), ("x2", 1, 2, D("-1.00"), "EUR", "COMPLETED", T(2026, 1, 9))],
+        schemas.TRANSACTIONS_SCHEMA,
+    )
+    codes = {(r["column_name"], r["raw_value"]): r["canonical_value"] for r in quality.nonstandard_code_values(
+        {"users": users, "transactions": txns.unionByName(odd), "app_events": events}).collect()}
+    assert codes == {("currency", "btc"): "BTC", ("status", "Completed "): "completed", ("status", "COMPLETED"): "completed"}
+    sus = {r["transaction_id"]: (r["self_transfer"], r["non_positive_amount"]) for r in quality.suspicious_transfers(
+        cleaning.clean_transactions(txns.unionByName(odd), users)).collect()}
+    assert sus == {"x1": (True, True), "x2": (False, True)}
