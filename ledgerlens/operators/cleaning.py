@@ -149,10 +149,8 @@ def app_event_rejections(events: DataFrame, users: DataFrame, raw_txns: DataFram
     ``missing_field``, ``unknown_user`` or ``out_of_window``."""
     known = clean_users(users).select(F.col("user_id").alias("_member"), F.lit(True).alias("_known"))
     window = windows.infer_month_window(raw_txns, "created_at")
-    joined = windows.with_window(
-        events.join(known, events["user_id"] == known["_member"], "left"), window
-    )
-    inside = F.coalesce(windows.in_window(F.col("event_ts")), F.lit(False))
+    joined = events.join(known, events["user_id"] == known["_member"], "left")
+    inside = F.coalesce(windows.in_window(F.col("event_ts"), window), F.lit(False))
     reason = (
         F.when(~all_present(EVENT_REQUIRED), F.lit("missing_field"))
         .when(F.col("_known").isNull(), F.lit("unknown_user"))

@@ -45,8 +45,9 @@ def sample_exact(
     ``k`` follows :func:`exact_count` unless ``count`` maps the row count to another
     number. Rows are hashed into buckets; one aggregate counts rows per bucket, whole
     buckets below the boundary are taken, and only the boundary bucket is ranked.
-    Nothing is sorted globally and no group holds more than one bucket. ``df`` is read
-    three times, so pass a materialised table when it is expensive to compute.
+    Nothing is sorted globally and no group holds more than one bucket. The bucket
+    counts are aggregated when this function is called (one job); ``df`` is read again
+    by the returned plan, so pass a materialised table when it is expensive to compute.
     """
     rule = count or exact_count(rate)
     u = uniform(seed, salt, key)
@@ -69,14 +70,15 @@ def sample_exact(
     # With k = 0 there is no boundary bucket: pad with one row that selects nothing.
     none = df.sparkSession.range(1).select(F.lit(-1).cast("bigint").alias("_bstar"), F.lit(0).cast("bigint").alias("_need"))
     bound = boundary.unionByName(none).agg(F.max("_bstar").alias("_bstar"), F.max("_need").alias("_need"))
-    tagged = drawn.crossJoin(F.broadcast(bound))
-    rest = tagged.where(F.col("_b") != F.col("_bstar")).withColumn(name, F.col("_b") < F.col("_bstar"))
+    # The boundary is one row (bucket and rows still needed) from an aggregate of at
+    # most BUCKETS rows; resolving it here turns both into literals for the row pass,
+    # and keeps injectors that feed one another free of nested subqueries.
+    row = bound.first()
+    bstar, need = F.lit(row["_bstar"]), F.lit(row["_need"])
+    rest = drawn.where(F.col("_b") != bstar).withColumn(name, F.col("_b") < bstar)
     rank = Window.partitionBy("_b").orderBy("_u", key)
-    edge = (
-        tagged.where(F.col("_b") == F.col("_bstar"))
-        .withColumn(name, F.row_number().over(rank) <= F.col("_need"))
-    )
-    return rest.unionByName(edge).drop("_u", "_b", "_bstar", "_need")
+    edge = drawn.where(F.col("_b") == bstar).withColumn(name, F.row_number().over(rank) <= need)
+    return rest.unionByName(edge).drop("_u", "_b")
 
 
 def inject_nulls_at_rate(df: DataFrame, key: str, col: str, rate: float, seed: int, salt: str = "null-rate") -> DataFrame:
@@ -95,14 +97,10 @@ def inject_orphans(
 ) -> DataFrame:
     """Point ``fk`` of exactly ``k`` rows past the largest parent key (by 1 to ``spread``),
     so that they reference nothing."""
-    top = parent.agg(F.max(parent_key).alias("_top"))
+    top = parent.select(F.max(parent_key)).scalar()
     marked = sample_exact(df, key, rate, seed, "orphan", name="_hit")
     jump = F.lit(1) + F.floor(uniform(seed, "orphan-offset", key) * spread).cast("bigint")
-    return (
-        marked.crossJoin(F.broadcast(top))
-        .withColumn(fk, F.when(F.col("_hit"), F.col("_top") + jump).otherwise(F.col(fk)))
-        .select(*df.columns)
-    )
+    return marked.withColumn(fk, F.when(F.col("_hit"), top + jump).otherwise(F.col(fk))).select(*df.columns)
 
 
 def inject_out_of_window(
@@ -112,16 +110,12 @@ def inject_out_of_window(
     before the window start or after its end, with even odds."""
     span = days * SECONDS_PER_DAY
     marked = sample_exact(df, key, rate, seed, "drift", name="_hit")
-    start, end = windows.window_bounds_ts()
+    start, end = windows.bounds(window)
     offset = F.floor(uniform(seed, "drift-offset", key) * span).cast("bigint")
     before = F.timestamp_add("SECOND", offset - F.lit(span), start)
     after = F.timestamp_add("SECOND", offset, end)
     moved = F.when(uniform(seed, "drift-side", key) < 0.5, before).otherwise(after)
-    return (
-        windows.with_window(marked, window)
-        .withColumn(ts, F.when(F.col("_hit"), moved).otherwise(F.col(ts)))
-        .select(*df.columns)
-    )
+    return marked.withColumn(ts, F.when(F.col("_hit"), moved).otherwise(F.col(ts))).select(*df.columns)
 
 
 def inject_backdated(
@@ -144,19 +138,18 @@ def inject_backdated(
     uniform in whole seconds from the window start to one minute before that signup
     (at least one hour). With no such user nothing changes.
     """
-    start, _ = windows.window_bounds_ts()
-    eligible = windows.with_window(dim, window).where(
-        F.col(since) > F.timestamp_add("DAY", F.lit(grace_days), start)
-    ).select(F.col(dim_key).alias("_cand"), F.col(since).alias("_cand_since"))
+    start, _ = windows.bounds(window)
+    eligible = dim.where(F.col(since) > F.timestamp_add("DAY", F.lit(grace_days), start)).select(
+        F.col(dim_key).alias("_cand"), F.col(since).alias("_cand_since")
+    )
     numbered = ordinal.with_row_number(eligible, [F.col("_cand")], "_idx")
-    m = numbered.agg(F.count(F.lit(1)).alias("_m"))
-    marked = sample_exact(facts, key, rate, seed, "backdate", name="_hit").crossJoin(F.broadcast(m))
-    hit = F.col("_hit") & (F.col("_m") > 0)
-    chosen = windows.with_window(
+    m = numbered.select(F.count(F.lit(1))).scalar()
+    marked = sample_exact(facts, key, rate, seed, "backdate", name="_hit")
+    hit = F.col("_hit") & (m > 0)
+    chosen = (
         marked.where(hit)
-        .withColumn("_idx", F.floor(uniform(seed, "backdate-user", key) * F.col("_m")).cast("bigint") + 1)
-        .join(numbered, "_idx"),
-        window,
+        .withColumn("_idx", F.floor(uniform(seed, "backdate-user", key) * m).cast("bigint") + 1)
+        .join(numbered, "_idx")
     )
     upper = F.greatest(
         F.timestamp_add("HOUR", F.lit(1), start),

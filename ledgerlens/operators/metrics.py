@@ -157,11 +157,11 @@ def dau_summary(clean_events: DataFrame, clean_txns: DataFrame) -> DataFrame:
         F.coalesce(F.avg("dau"), F.lit(0.0)).alias("mean_daily_dau"),
         F.coalesce(F.median("dau").cast("double"), F.lit(0.0)).alias("median_daily_dau"),
     )
-    return window.crossJoin(stats).select(
-        F.col("window_start").alias("month_start"),
-        F.date_sub("window_end", 1).alias("month_end"),
-        F.col("mean_daily_dau").cast("double"),
-        F.col("median_daily_dau").cast("double"),
+    return clean_events.sparkSession.range(1).select(
+        window.select("window_start").scalar().alias("month_start"),
+        F.date_sub(window.select("window_end").scalar(), 1).alias("month_end"),
+        stats.select("mean_daily_dau").scalar().cast("double").alias("mean_daily_dau"),
+        stats.select("median_daily_dau").scalar().cast("double").alias("median_daily_dau"),
     )
 
 

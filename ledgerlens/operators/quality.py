@@ -191,11 +191,10 @@ def _anomaly_counts(users: DataFrame, txns: DataFrame, events: DataFrame, window
     dups = duplicate_summary(txns, "transaction_id")
     # Events are counted per user first (combined map-side), so the join to users
     # carries one row per distinct user, not one per event.
-    start, end = windows.window_bounds_ts()
+    start, end = windows.bounds(window)
     ts = F.col("event_ts")
     per_user = (
-        windows.with_window(events, window)
-        .groupBy("user_id")
+        events.groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("_rows"),
             F.count_if(F.col("event_type").isNull()).alias("_missing_type"),
@@ -212,10 +211,18 @@ def _anomaly_counts(users: DataFrame, txns: DataFrame, events: DataFrame, window
     return dict(users=user_counts, txns=tx_counts, dups=dups, events=ev_counts)
 
 
+def one_row(spark: SparkSession, *aggregates: DataFrame) -> DataFrame:
+    """The columns of several one-row aggregates side by side in one row.
+
+    Each column is a scalar subquery; Spark merges those of the same aggregate, so each
+    table is aggregated once and nothing is joined.
+    """
+    return spark.range(1).select(*[df.select(c).scalar().alias(c) for df in aggregates for c in df.columns])
+
+
 def _one_row(c: dict) -> DataFrame:
-    """All counters of :func:`_anomaly_counts` side by side in one row: each table is
-    aggregated once, and the one-row results are joined, not rescanned per counter."""
-    return c["users"].crossJoin(c["txns"]).crossJoin(c["dups"]).crossJoin(c["events"])
+    """All counters of :func:`_anomaly_counts` in one row."""
+    return one_row(c["users"].sparkSession, c["users"], c["txns"], c["dups"], c["events"])
 
 
 def anomaly_report(users: DataFrame, txns: DataFrame, events: DataFrame) -> DataFrame:

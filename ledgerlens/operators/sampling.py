@@ -61,10 +61,12 @@ def sample_weighted(df: DataFrame, key: str, weight: Column, n: int, seed: int,
     weighted = df.select(F.col(key).alias("_key"), weight.cast("decimal(38,12)").alias("_w")).where(F.col("_w") > 0)
     line = ordinal.with_running_sum(weighted, [F.col("_key")], "_w", "_hi")
     line = line.withColumn("_lo", F.col("_hi") - F.col("_w"))
-    total = line.agg(F.sum("_w").cast("double").alias("_total"))
-    scaled = line.crossJoin(F.broadcast(total))
-    b_of = lambda x: F.least(F.floor(x.cast("double") / F.col("_total") * DRAW_BUCKETS).cast("bigint"), F.lit(DRAW_BUCKETS - 1))
-    intervals = scaled.select(
+    total = line.select(F.sum("_w").cast("double")).scalar()
+
+    def b_of(x: Column) -> Column:
+        return F.least(F.floor(x.cast("double") / total * DRAW_BUCKETS).cast("bigint"), F.lit(DRAW_BUCKETS - 1))
+
+    intervals = line.select(
         "_key",
         F.col("_lo").cast("double").alias("_lo"),
         F.col("_hi").cast("double").alias("_hi"),
@@ -74,8 +76,7 @@ def sample_weighted(df: DataFrame, key: str, weight: Column, n: int, seed: int,
     draws = (
         spark.range(n)
         .withColumnRenamed("id", "draw_id")
-        .crossJoin(F.broadcast(total))
-        .withColumn("_x", uniform(seed, salt, "draw_id") * F.col("_total"))
+        .withColumn("_x", uniform(seed, salt, "draw_id") * total)
         .withColumn("_bucket", b_of(F.col("_x")))
     )
     hit = draws.join(intervals, "_bucket").where((F.col("_lo") <= F.col("_x")) & (F.col("_x") < F.col("_hi")))
@@ -120,8 +121,8 @@ def pair_with_peer(
     sizes = numbered.where(F.col("_grp").isNotNull()).groupBy("_grp").agg(
         F.min("_ord").alias("_first"), F.count(F.lit(1)).alias("_g")
     )
-    n_all = numbered.agg(F.count(F.lit(1)).alias("_n"))
-    ctx = numbered.join(sizes, "_grp", "left").crossJoin(F.broadcast(n_all))
+    n_all = numbered.select(F.count(F.lit(1))).scalar()
+    ctx = numbered.join(sizes, "_grp", "left").withColumn("_n", n_all)
     u_same = uniform(seed, f"{salt}-same", "_key")
     u_grp = uniform(seed, f"{salt}-group", "_key")
     u_any = uniform(seed, f"{salt}-any", "_key")

@@ -1,9 +1,9 @@
 """Reporting windows: the month a table covers, its days, and membership tests.
 
-A window is a one-row DataFrame ``(window_start date, window_end date)``, half-open. It
-is joined to fact tables by broadcast, which costs one row per task whatever the size of
-the facts. All arithmetic is on dates and zone-less timestamps, so no result depends on
-the session time zone.
+A window is a one-row DataFrame ``(window_start date, window_end date)``, half-open.
+Fact tables are compared with it through scalar subqueries: the window is computed
+once and its bounds act as constants, whatever the size of the facts. All arithmetic
+is on dates and zone-less timestamps, so no result depends on the session time zone.
 """
 
 from __future__ import annotations
@@ -54,31 +54,31 @@ def date_spine(window: DataFrame) -> DataFrame:
     return window.select(F.explode_outer(days).alias("date"))
 
 
-def window_bounds_ts(prefix: str = "") -> tuple[Column, Column]:
-    """The window bounds as zone-less timestamps, for comparison with event times."""
+def bounds(window: DataFrame) -> tuple[Column, Column]:
+    """The window bounds as zone-less timestamps, as scalar subqueries.
+
+    Spark computes the one-row window once (merging both bounds into one subquery) and
+    uses the values as constants in every task: there is no join with the window, and
+    the filters run inside the scan of the table being filtered.
+    """
     return (
-        F.col(f"{prefix}window_start").cast("timestamp_ntz"),
-        F.col(f"{prefix}window_end").cast("timestamp_ntz"),
+        window.select(F.col("window_start").cast("timestamp_ntz")).scalar(),
+        window.select(F.col("window_end").cast("timestamp_ntz")).scalar(),
     )
 
 
-def in_window(ts: Column) -> Column:
+def in_window(ts: Column, window: DataFrame) -> Column:
     """``window_start <= ts < window_end``; NULL (hence false) for a NULL ts or window."""
-    start, end = window_bounds_ts()
+    start, end = bounds(window)
     return (ts >= start) & (ts < end)
 
 
-def with_window(df: DataFrame, window: DataFrame) -> DataFrame:
-    """Attach the one-row window to every row (a broadcast nested-loop join of one row)."""
-    return df.crossJoin(F.broadcast(window))
-
-
 def keep_in_window(df: DataFrame, ts: str, window: DataFrame) -> DataFrame:
     """Rows with ``window_start <= ts < window_end``, columns unchanged.
 
     A NULL ts or a NULL window keeps nothing.
     """
-    return with_window(df, window).where(in_window(F.col(ts))).select(*[df[c] for c in df.columns])
+    return df.where(in_window(F.col(ts), window))
 
 
 def out_of_window_rows(df: DataFrame, ts: str, window: DataFrame) -> DataFrame:
@@ -86,15 +86,10 @@ def out_of_window_rows(df: DataFrame, ts: str, window: DataFrame) -> DataFrame:
 
     A NULL window finds nothing.
     """
-    start, end = window_bounds_ts()
+    start, end = bounds(window)
     tsc = F.col(ts)
     side = F.when(tsc < start, F.lit("before")).when(tsc >= end, F.lit("after"))
-    return (
-        with_window(df, window)
-        .withColumn("side", side)
-        .where(F.col("side").isNotNull())
-        .select(*[df[c] for c in df.columns], "side")
-    )
+    return df.withColumn("side", side).where(F.col("side").isNotNull())
 
 
 INFER_MONTH_WINDOW_SQL = """

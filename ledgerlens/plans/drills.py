@@ -138,10 +138,6 @@ def inject_out_of_window(
 # Drills
 
 
-def _k(n: DataFrame, rate: float) -> DataFrame:
-    return n.select(faults.exact_count(rate)(F.col("n")).alias("k"))
-
-
 def fault_injection_drill(
     spark: SparkSession,
     data_dir: str,
@@ -179,30 +175,29 @@ def fault_injection_drill(
     bad_events = snapshots.read_published(spark, out_dir, "app_events", version)
     audit = quality.audit_counts(users, bad_txns, bad_events, window)
 
-    n_tx = txns.agg(F.count(F.lit(1)).alias("n"))
-    n_ev = events.agg(F.count(F.lit(1)).alias("n"))
-    start, _ = windows.window_bounds_ts()
-    eligible = windows.with_window(users, window).where(F.col("signup_at") > F.timestamp_add("DAY", F.lit(3), start))
-    has_eligible = eligible.agg((F.count(F.lit(1)) > 0).alias("e"))
-    dup_k = n_tx.select(
-        F.when(F.col("n") > 2, F.least(F.col("n") - 1, F.greatest(F.lit(1), F.floor(F.col("n") * r["transactions_duplicate_rows"]).cast("bigint"))))
-        .otherwise(F.lit(0)).alias("k")
-    )
+    n_tx = txns.select(F.count(F.lit(1))).scalar()
+    n_ev = events.select(F.count(F.lit(1))).scalar()
+    start, _ = windows.bounds(window)
+    eligible = users.where(F.col("signup_at") > F.timestamp_add("DAY", F.lit(3), start)).select(F.count(F.lit(1))).scalar()
+    dup_rate = r["transactions_duplicate_rows"]
+    dup_k = F.when(
+        n_tx > 2, F.least(n_tx - 1, F.greatest(F.lit(1), F.floor(n_tx * F.lit(dup_rate)).cast("bigint")))
+    ).otherwise(F.lit(0))
     injected = [
         ("transactions_before_signup_or_unknown_signup",
-         _k(n_tx, r["transactions_before_signup_or_unknown_signup"]).crossJoin(has_eligible)
-         .select(F.when(F.col("e"), F.col("k")).otherwise(F.lit(0)).alias("k"))),
-        ("transactions_missing_amount", _k(n_tx, r["transactions_missing_amount"])),
+         F.when(eligible > 0, faults.exact_count(r["transactions_before_signup_or_unknown_signup"])(n_tx)).otherwise(F.lit(0))),
+        ("transactions_missing_amount", faults.exact_count(r["transactions_missing_amount"])(n_tx)),
         ("transactions_duplicate_extra_rows", dup_k),
-        ("events_orphan_user_id", _k(n_ev, r["events_orphan_user_id"])),
-        ("events_missing_event_type", _k(n_ev, r["events_missing_event_type"])),
-        ("events_out_of_window", _k(n_ev, r["events_out_of_window"])),
+        ("events_orphan_user_id", faults.exact_count(r["events_orphan_user_id"])(n_ev)),
+        ("events_missing_event_type", faults.exact_count(r["events_missing_event_type"])(n_ev)),
+        ("events_out_of_window", faults.exact_count(r["events_out_of_window"])(n_ev)),
     ]
-    parts = [df.select(F.lit(name).alias("fault"), F.col("k").cast("bigint").alias("injected")) for name, df in injected]
-    inj = reduce(DataFrame.unionByName, parts)
-    return inj.join(audit.withColumnRenamed("counter", "fault").withColumnRenamed("value", "detected"), "fault").select(
-        "fault", "injected", "detected"
+    inj = reduce(
+        DataFrame.unionByName,
+        [spark.range(1).select(F.lit(name).alias("fault"), k.cast("bigint").alias("injected")) for name, k in injected],
     )
+    detected = audit.select(F.col("counter").alias("fault"), F.col("value").alias("detected"))
+    return inj.join(detected, "fault").select("fault", "injected", "detected")
 
 
 def fault_targets_vs_observed(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
@@ -210,22 +205,27 @@ def fault_targets_vs_observed(spark: SparkSession, data_dir: str, month: str = D
     the count the audit observes for ``month``. No verdict is given."""
     t = read_tables(spark, data_dir)
     audit = quality.audit_counts(t[schemas.USERS], t[schemas.TRANSACTIONS], t[schemas.APP_EVENTS], windows.month_window(spark, month))
-    counts = {name: df.agg(F.count(F.lit(1)).alias("n")) for name, df in t.items()}
+    counts = {name: df.select(F.count(F.lit(1))).scalar() for name, df in t.items()}
     wide = audit.groupBy().pivot("counter", list(quality.AUDIT_COUNTERS)).agg(F.first("value"))
+
+    def counter(name: str):
+        return wide.select(name).scalar()
+
     parts = []
     for fault, rate in FAULT_RATES.items():
-        counter = "transactions_duplicate_extra_rows" if fault == "transactions_duplicate_rows" else fault
-        target = F.greatest(F.lit(1), F.floor(F.col("n") * F.lit(rate)).cast("bigint"))
+        is_dup = fault == "transactions_duplicate_rows"
+        observed = counter("transactions_duplicate_extra_rows" if is_dup else fault)
+        target = F.greatest(F.lit(1), F.floor(counts[FAULT_TABLES[fault]] * F.lit(rate)).cast("bigint"))
         extra = (
-            [F.col("transactions_duplicate_rows_total"), F.col("transactions_duplicate_distinct_ids")]
-            if fault == "transactions_duplicate_rows"
+            [counter("transactions_duplicate_rows_total"), counter("transactions_duplicate_distinct_ids")]
+            if is_dup
             else [F.lit(None), F.lit(None)]
         )
         parts.append(
-            counts[FAULT_TABLES[fault]].crossJoin(wide).select(
+            spark.range(1).select(
                 F.lit(fault).alias("fault"),
                 target.cast("bigint").alias("target"),
-                F.col(counter).cast("bigint").alias("observed"),
+                observed.cast("bigint").alias("observed"),
                 extra[0].cast("bigint").alias("duplicate_rows_total"),
                 extra[1].cast("bigint").alias("duplicate_distinct_ids"),
             )

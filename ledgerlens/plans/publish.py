@@ -111,10 +111,8 @@ def trusted_metrics_report(spark: SparkSession, data_dir: str, out_dir: str | No
     def stored(name):
         return snapshots.read_published(spark, f"{out_dir}/metrics", name, version)
 
-    total = stored("total_volume")
-    dau = stored("dau_summary")
-    avg = stored("avg_transaction_size_per_user")
-    return total.crossJoin(dau).crossJoin(avg).select(
+    row = quality.one_row(spark, stored("total_volume"), stored("dau_summary"), stored("avg_transaction_size_per_user"))
+    return row.select(
         F.col("total_volume_transacted_all_currencies").cast(schemas.SUM_TYPE).alias("total_volume"),
         "completed_txn_count",
         "month_start",
