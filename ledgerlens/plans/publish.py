@@ -34,23 +34,23 @@ def register_views(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def publish_clean_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Write the three trusted tables and what each cleaning step rejected, as one
-    version under ``out_dir``; register the trusted tables by name; return them as read
-    back from storage."""
+def publish_clean_tables(
+    spark: SparkSession, data_dir: str, out_dir: str, with_rejections: bool = False
+) -> dict[str, DataFrame]:
+    """Write the three trusted tables as one version under ``out_dir`` (and, if asked,
+    what the cleaning of transactions and events rejected, beside them); register the
+    trusted tables by name; return them as read back from storage."""
     t = read_tables(spark, data_dir)
     users, txns, events = t[schemas.USERS], t[schemas.TRANSACTIONS], t[schemas.APP_EVENTS]
-    version = snapshots.publish(
-        spark,
-        out_dir,
-        {
-            "clean_users": cleaning.clean_users(users),
-            "clean_transactions": cleaning.clean_transactions(txns, users),
-            "clean_app_events": cleaning.clean_app_events(events, users, txns),
-            "transaction_rejections": cleaning.transaction_rejections(txns, users),
-            "app_event_rejections": cleaning.app_event_rejections(events, users, txns),
-        },
-    )
+    tables = {
+        "clean_users": cleaning.clean_users(users),
+        "clean_transactions": cleaning.clean_transactions(txns, users),
+        "clean_app_events": cleaning.clean_app_events(events, users, txns),
+    }
+    if with_rejections:
+        tables["transaction_rejections"] = cleaning.transaction_rejections(txns, users)
+        tables["app_event_rejections"] = cleaning.app_event_rejections(events, users, txns)
+    version = snapshots.publish(spark, out_dir, tables)
     published = {n: snapshots.read_published(spark, out_dir, n, version) for n in CLEAN_TABLES}
     register_views(published)
     return published
