@@ -161,9 +161,10 @@ def fault_injection_drill(
         r["transactions_before_signup_or_unknown_signup"], seed,
     )
     bad_txns = faults.inject_nulls_exact(bad_txns, "transaction_id", "amount", r["transactions_missing_amount"], seed)
+    # The duplicate-id injector numbers its input with a sort that is written once, so
+    # the chain above is computed once more, not once per read.
     bad_txns = faults.inject_duplicate_ids(
-        materialize(bad_txns, "drill-transactions"), "transaction_id", ["created_at", "transaction_id"],
-        r["transactions_duplicate_rows"], seed,
+        bad_txns, "transaction_id", ["created_at", "transaction_id"], r["transactions_duplicate_rows"], seed
     )
     bad_events = faults.inject_orphans(events, "event_id", "user_id", users, "user_id", r["events_orphan_user_id"], seed)
     bad_events = faults.inject_nulls_exact(bad_events, "event_id", "event_type", r["events_missing_event_type"], seed)
