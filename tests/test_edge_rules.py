@@ -7,7 +7,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.operators import cleaning, metrics, quality, windows

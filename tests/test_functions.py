@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 
 import duckdb
-from pyspark.sql import functions as F
 
 from ledgerlens.functions import parse, random, text
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import strip_space
 from ledgerlens.operators import ingest
