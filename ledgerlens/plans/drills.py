@@ -16,7 +16,7 @@ from ledgerlens import schemas
 from ledgerlens.functions.random import uniform_sql
 from ledgerlens.operators import cleaning, faults, quality, sampling, windows
 from ledgerlens.sources import snapshots
-from ledgerlens.sources.tables import default_output, materialize, read_table, read_tables
+from ledgerlens.sources.tables import default_output, materialize, materialize_all, read_table, read_tables
 
 DEFAULT_SEED = 42
 DEFAULT_MONTH = "2026-01"
@@ -49,9 +49,11 @@ FAULT_TABLES = {
 def _clean_copies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     t = read_tables(spark, data_dir)
     users, txns, events = t[schemas.USERS], t[schemas.TRANSACTIONS], t[schemas.APP_EVENTS]
-    clean_txns = materialize(cleaning.clean_transactions(txns, users), "clean-transactions")
-    clean_events = materialize(cleaning.clean_app_events(events, users, txns), "clean-app-events")
-    return users, clean_txns, clean_events
+    copies = materialize_all({
+        "clean-transactions": cleaning.clean_transactions(txns, users),
+        "clean-app-events": cleaning.clean_app_events(events, users, txns),
+    })
+    return users, copies["clean-transactions"], copies["clean-app-events"]
 
 
 # Samples

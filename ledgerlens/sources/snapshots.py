@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ from pyspark.sql.utils import AnalysisException
 
 _LOG = "_commits"
 
+# How many tables of one version are written at the same time. The writes are
+# independent Spark jobs; running a few together keeps executors busy while a small
+# table's job is starting or finishing.
+PARALLEL_WRITES = 4
+
 
 def new_version() -> str:
     """A fresh, time-ordered version name."""
@@ -34,8 +40,14 @@ def version_path(root: str, version: str, name: str) -> str:
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
     """Write ``tables`` as a new version under ``root`` and commit it; return the version."""
     version = new_version()
-    for name, df in tables.items():
+
+    def write(item):
+        name, df = item
         df.write.mode("errorifexists").parquet(version_path(root, version, name))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(PARALLEL_WRITES, len(tables)))) as pool:
+        # list() re-raises the first failed write, so a partial version is never committed.
+        list(pool.map(write, tables.items()))
     commit(spark, root, version, tables)
     return version
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +68,14 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_all(dfs: dict[str, DataFrame], max_parallel: int = 4) -> dict[str, DataFrame]:
+    """:func:`materialize` several independent DataFrames, writing a few at a time;
+    keys name the purpose of each."""
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(dfs)))) as pool:
+        written = list(pool.map(lambda item: materialize(item[1], item[0]), dfs.items()))
+    return dict(zip(dfs, written))
+
+
 def folder_slug(path: str) -> str:
     """A short, stable name for an input folder, used to keep outputs of different
     inputs apart under one storage root."""
