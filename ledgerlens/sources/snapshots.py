@@ -40,16 +40,23 @@ def version_path(root: str, version: str, name: str) -> str:
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
     """Write ``tables`` as a new version under ``root`` and commit it; return the version."""
     version = new_version()
+    write_tables(root, version, tables)
+    commit(spark, root, version, tables)
+    return version
+
+
+def write_tables(root: str, version: str, tables: dict[str, DataFrame]) -> None:
+    """Write ``tables`` into the (uncommitted) ``version``, a few at a time.
+
+    Raises the first failed write, so a caller never commits a partial version.
+    """
 
     def write(item):
         name, df = item
         df.write.mode("errorifexists").parquet(version_path(root, version, name))
 
     with ThreadPoolExecutor(max_workers=max(1, min(PARALLEL_WRITES, len(tables)))) as pool:
-        # list() re-raises the first failed write, so a partial version is never committed.
         list(pool.map(write, tables.items()))
-    commit(spark, root, version, tables)
-    return version
 
 
 def commit(spark: SparkSession, root: str, version: str, tables) -> None:
