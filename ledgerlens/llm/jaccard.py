@@ -36,6 +36,7 @@ from ledgerlens.sources.tables import materialize
 # A signature's low bits hold its size band and, in the bands that leave one shingle out,
 # its segment.
 _SEGMENT_BITS, _BAND_BITS = 4, 6
+_SLICES = 32
 _TAG = (1 << (_SEGMENT_BITS + _BAND_BITS)) - 1
 
 
@@ -228,20 +229,25 @@ def _contents(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 
 def _common_shingles(contents: DataFrame, percent: int) -> DataFrame:
-    """``(set_id, n_common)``: how many of a set's shingles some other set has, too.
+    """What each set shares with any other: ``n_common`` shingles, and ``slices``, their
+    number in each part of the universe.
 
     Only these can lie in an intersection, so sets with too few of them are left out.
     """
     own = (
         contents.select("set_id", F.explode("hashes").alias("hash"))
         .groupBy("hash").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
-        .groupBy("set_id").agg(F.count("*").alias("own"))
+        .groupBy("set_id").agg(F.collect_list("hash").alias("own"))
+    )
+    none = F.array().cast("array<bigint>")
+    sliced = lambda common: F.transform(
+        F.sequence(F.lit(0), F.lit(_SLICES - 1)), lambda i: F.size(F.filter(common, lambda h: h.bitwiseAND(_SLICES - 1) == i))
     )
     return (
-        contents.select("set_id", F.size("hashes").alias("n")).join(own, "set_id", "left")
-        .withColumn("n_common", F.col("n") - F.coalesce("own", F.lit(0)))
-        .where(f"100 * n_common >= {percent} * n")
-        .select("set_id", "n_common")
+        contents.join(own, "set_id", "left")
+        .select("set_id", F.size("hashes").alias("n"), F.array_except("hashes", F.coalesce("own", none)).alias("common"))
+        .where(f"100 * size(common) >= {percent} * n")
+        .select("set_id", F.size("common").alias("n_common"), sliced(F.col("common")).alias("slices"))
     )
 
 
@@ -279,7 +285,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     common = materialize(_common_shingles(contents, percent), "common-shingles")
     contents = materialize(contents.join(common, "set_id", "left_semi"), "set-contents")
     common = materialize(_common_shingles(contents, percent), "common-shingles")
-    rows = materialize(_with_probes(rows.join(common, "set_id"), cut, percent), "signatures")
+    rows = materialize(_with_probes(rows.join(common.drop("slices"), "set_id"), cut, percent), "signatures")
 
     typical = F.struct((F.col("n_common") - F.col("n_shingles")).alias("common"), "set_id")
     hubs = rows.groupBy("signature").agg(F.max(typical)["set_id"].alias("b"))
@@ -296,17 +302,20 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         "signatures",
     )
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    placed = materialize(placed.join(mixed.select("signature"), "signature", "left_semi"), "signatures")
+    placed = placed.join(mixed.select("signature"), "signature", "left_semi").join(common.select("set_id", "slices"), "set_id")
+    placed = materialize(placed, "signatures")
     others = placed.select("signature", F.col("component").alias("other")).distinct()
     partner = placed.select(
         "signature", F.col("component").alias("other"), F.col("set_id").alias("b"),
-        F.col("n_shingles").alias("n_b"), F.col("n_common").alias("common_b"),
+        F.col("n_shingles").alias("n_b"), F.col("n_common").alias("common_b"), F.col("slices").alias("slices_b"),
     )
+    most_common = F.aggregate(F.zip_with("slices", "slices_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
     across = (
         placed.where("probe").join(others, "signature").where("component <> other")
         .join(partner, ["signature", "other"])
         .where("struct(n_shingles - n_common, set_id) > struct(n_b - common_b, b)")
         .where(f"{100 + percent} * least(n_common, common_b, n_shingles, n_b) >= {percent} * (n_shingles + n_b)")
+        .where((100 + percent) * most_common >= percent * (F.col("n_shingles") + F.col("n_b")))
         .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b"))
         .distinct()
     )
