@@ -24,24 +24,39 @@ def normalise(data: bytes) -> str:
     return " ".join(data.decode("utf-8", "replace").lower().split())
 
 
-def distance_within(pattern: str, text: str) -> tuple[int, int]:
-    """The fewest edits that turn ``pattern`` into a part of ``text``, and where it ends."""
+def distances(pattern: str, text: str, anchored: bool = False) -> Iterator[int]:
+    """For every end in ``text``, the fewest edits between ``pattern`` and what ends there.
+
+    The passage may start anywhere, or at the start of ``text`` if ``anchored``. All rows of
+    a column of the distance table are computed at once, as bits of whole numbers.
+    """
     places: dict[str, int] = defaultdict(int)
     for i, char in enumerate(pattern):
         places[char] |= 1 << i
     full, last = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
     up, down, score = full, 0, len(pattern)
-    best = (score, 0)
-    for end, char in enumerate(text, 1):
+    for char in text:
         equal = places.get(char, 0)
         diagonal = (((equal & up) + up) ^ up) | equal | down
         rise, fall = down | (full & ~(diagonal | up)), up & diagonal
         score += bool(rise & last) - bool(fall & last)
-        rise, fall = (rise << 1) & full, (fall << 1) & full
+        rise, fall = (rise << 1 | anchored) & full, (fall << 1) & full
         keep = equal | down
         up, down = fall | (full & ~(keep | rise)), rise & keep
-        best = min(best, (score, end))
-    return best
+        yield score
+
+
+def distance_within(pattern: str, text: str) -> tuple[int, int]:
+    """The fewest edits that turn ``pattern`` into a part of ``text``, and where it ends."""
+    return min(((score, end) for end, score in enumerate(distances(pattern, text), 1)), default=(len(pattern), 0))
+
+
+def edit_distance(a: str, b: str) -> int:
+    """The fewest insertions, deletions and replacements of characters from ``a`` to ``b``."""
+    score = len(a) or len(b)
+    for score in distances(a, b, anchored=True) if a else ():
+        pass
+    return score
 
 
 class Finder:
@@ -64,6 +79,8 @@ class Finder:
     def find(self, text: str) -> dict:
         """``{item_id: (distance, end)}`` of the closest passage of every item found."""
         found, tried = {}, {}
+        if not self.items:
+            return found
         for last, (size, owners) in self.automaton.iter(text):
             for number, offset in owners:
                 item_id, item, budget = self.items[number]

@@ -12,18 +12,22 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.decontamination import edit_distance
 from ledgerlens.llm.signatures import only_shared
 from ledgerlens.llm.text import lower_words, utf8
 from ledgerlens.sources.tables import materialize
 
-MOST_BITS = 3
-_BLOCKS = MOST_BITS + 2
+# Lines that differ in up to three bits always meet, and more distant ones often do; those
+# within ten bits are compared in full.
+SURE_BITS, MOST_BITS = 3, 10
+_BLOCKS = SURE_BITS + 2
 
 
 def simhashes(lines: list[list[bytes]]) -> np.ndarray:
@@ -81,20 +85,30 @@ def _similar(pairs: DataFrame, distinct: DataFrame, documents: DataFrame, percen
         "line-texts",
     )
     left, right = (lines.select(F.col("set_id").alias(end), F.col("line").alias(f"line_{end}")) for end in "ab")
-    longest = F.greatest(F.char_length("line_a"), F.char_length("line_b"))
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .where(100 * F.levenshtein("line_a", "line_b") <= (100 - percent) * longest)
-        .select("a", "b")
-    )
+
+    @F.pandas_udf("boolean")
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(
+            [
+                100 * abs(len(x) - len(y)) <= (100 - percent) * (longest := max(len(x), len(y)))
+                and 100 * edit_distance(x, y) <= (100 - percent) * longest
+                for x, y in zip(a, b)
+            ],
+            dtype=bool,
+        )
+
+    return pairs.join(left, "a").join(right, "b").where(alike("line_a", "line_b")).select("a", "b")
 
 
 def without_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Every document with only the first occurrence of each group of similar lines.
 
     Takes ``doc_id`` and ``text``. Lines are compared in lower case with single spaces. Two
-    are similar if their SimHashes differ in at most three bits and their edit similarity
-    is at least ``percent`` percent. The first occurrence is that of the smallest doc_id,
+    are similar if their SimHashes agree in two of five blocks and differ in at most ten
+    bits, which is certain up to three, and their edit similarity is at least ``percent`` percent. Among lines with equal blocks, each is compared with
+    the first one, then the groups so found with the last one; so a line with very many
+    near copies costs no pairs, and two lines whose only link is to each other inside such
+    a crowd may both stay. The first occurrence is that of the smallest doc_id,
     then the earliest in the text. Returns ``doc_id``, ``n_lines``, ``n_dropped`` and the
     remaining ``text``. Blank lines stay; NULL stays NULL. Rows with the same id and text
     are one document and change alike; a row without id is compared as if its id came first.
@@ -124,13 +138,13 @@ def without_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame
     )
     mixed = grouped.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     grouped = materialize(grouped.join(mixed.select("signature"), "signature", "left_semi"), "line-keys")
-    other = grouped.select(
-        "signature", F.col("set_id").alias("b"), F.col("simhash").alias("other_simhash"), F.col("component").alias("other")
-    )
+    firsts = grouped.groupBy("signature", "component").agg(F.min(F.struct("set_id", "simhash")).alias("item"))
+    last = firsts.groupBy("signature").agg(F.max("item").alias("hub"))
     across = (
-        grouped.join(other, "signature")
-        .where(near & (F.col("set_id") < F.col("b")) & (F.col("component") != F.col("other")))
-        .select(F.col("set_id").alias("a"), "b").distinct()
+        firsts.select("signature", "item.*")
+        .join(last.select("signature", F.col("hub.set_id").alias("b"), F.col("hub.simhash").alias("other_simhash")), "signature")
+        .where(near & (F.col("set_id") != F.col("b")))
+        .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct()
     )
     across = materialize(across.join(to_hub.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "line-pairs")
     links = links.union(_similar(across, distinct, documents, percent))
