@@ -43,17 +43,17 @@ def targets(sizes: list[int], total: float, weights=WEIGHTS, most_passes: int =
 def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
     """How many documents of each length to take for a sum of ``budget`` words or just under.
 
-    ``counts`` holds the number of documents by length. A proportional share of each length
-    is taken first, then whole documents from the longest down while over twice the longest
-    length is open. The knapsack over the last stretch keeps one bit per reachable sum.
+    ``counts`` holds the number of documents by length. While over twice the longest length
+    is open, a proportional share of each length is taken, then documents from the longest
+    down. The knapsack over the last stretch keeps one bit per reachable sum.
     """
     total = sum(length * count for length, count in counts.items())
     if not total or budget <= 0:
         return {}
-    taken = {length: count * budget // total for length, count in counts.items()}
+    stretch = 2 * max(counts)
+    taken = {length: count * max(0, budget - stretch) // total for length, count in counts.items()}
     left = budget - sum(length * count for length, count in taken.items())
     spare = {length: counts[length] - taken[length] for length in sorted(counts, reverse=True)}
-    stretch = 2 * max(counts)
     for length, free in spare.items():
         more = min(free, max(0, left - stretch) // length)
         taken[length] += more
