@@ -193,8 +193,8 @@ def transfer_funnel(clean_events: DataFrame, clean_txns: DataFrame) -> DataFrame
         "step",
         "step_name",
         "users",
-        (F.col("users") / F.lag("users").over(order)).alias("conversion_from_previous"),
-        (F.col("users") / F.first("users").over(order)).alias("conversion_from_start"),
+        F.try_divide("users", F.lag("users").over(order)).alias("conversion_from_previous"),
+        F.try_divide("users", F.first("users").over(order)).alias("conversion_from_start"),
     ).orderBy("step")
 
 

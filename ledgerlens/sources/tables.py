@@ -38,12 +38,19 @@ def read_tables(spark: SparkSession, folder: str, names=schemas.TYPED_TABLES) ->
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for written outputs: the checkpoint dir, else the warehouse."""
+    """The shared folder for written outputs: the checkpoint dir, else the warehouse.
+
+    On a cluster, a warehouse in a machine's own file system is refused, since each
+    executor would write to its own disk.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        local = root.startswith("file:") or "://" not in root
+        if local and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
