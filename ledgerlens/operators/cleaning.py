@@ -112,6 +112,19 @@ def clean_app_events(events: DataFrame, users: DataFrame, raw_txns: DataFrame) -
     return windows.keep_in_window(of_known, "event_ts", window)
 
 
+def active_days(events: DataFrame, users: DataFrame, raw_txns: DataFrame) -> DataFrame:
+    """``(user_id, event_ts)``: the distinct days, as dates, on which each user has a
+    trusted event.
+
+    Events are reduced to days before they meet the users, so an account with a large
+    share of all events brings one row per day to the join.
+    """
+    window = windows.infer_month_window(raw_txns, "created_at")
+    trusted = windows.keep_in_window(require_fields(events, EVENT_REQUIRED), "event_ts", window)
+    days = trusted.select("user_id", F.to_date("event_ts").alias("event_ts")).distinct()
+    return days.join(clean_users(users).select("user_id"), "user_id", "left_semi")
+
+
 def transaction_rejections(txns: DataFrame, users: DataFrame) -> DataFrame:
     """Every transactions row that :func:`clean_transactions` drops, with the first rule
     it fails: ``missing_field``, ``invalid_party`` or ``lower_priority_duplicate``.

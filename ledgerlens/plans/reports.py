@@ -168,7 +168,8 @@ def avg_transaction_size_per_user(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.daily_active_users(clean_app_events(spark, data_dir))
+    users, txns, events = _typed(spark, data_dir)
+    return metrics.daily_active_users(cleaning.active_days(events, users, txns))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,13 +177,15 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_users_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = clean_tables(spark, data_dir)
-    return metrics.daily_active_users_series(t["clean_app_events"], t["clean_transactions"])
+    users, txns, events = _typed(spark, data_dir)
+    return metrics.daily_active_users_series(
+        cleaning.active_days(events, users, txns), cleaning.clean_transactions(txns, users)
+    )
 
 
 def dau_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = clean_tables(spark, data_dir)
-    return metrics.dau_summary(t["clean_app_events"], t["clean_transactions"])
+    users, txns, events = _typed(spark, data_dir)
+    return metrics.dau_summary(cleaning.active_days(events, users, txns), cleaning.clean_transactions(txns, users))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
