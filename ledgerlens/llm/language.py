@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 DIMENSIONS = 1024
 _NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -68,11 +67,15 @@ class Encoder:
 
 
 def training_sample(documents: DataFrame, per_language: int) -> DataFrame:
-    """``text`` and ``lang`` of at most ``per_language`` documents of each language, by hash."""
-    known = documents.where("lang IS NOT NULL AND text IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(f"place <= {per_language}")
-    return known.select("doc_id", "lang", "text").join(chosen.select("doc_id", "lang"), ["doc_id", "lang"])
+    """``text`` and ``lang`` of about ``per_language`` documents of each language, by hash.
+
+    Each language's documents are counted and the same share of its hash range is taken, so
+    no language is sorted as a whole.
+    """
+    known = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
+    counts = known.groupBy("lang").agg(F.count("*").alias("in_language"))
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    return known.join(counts, "lang").where(draw * F.col("in_language") < per_language).select("lang", "text")
 
 
 def fit_prototypes(sample: DataFrame, dimensions: int = DIMENSIONS) -> dict[str, np.ndarray]:
