@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.pivots import pairs_by_changes
 from ledgerlens.llm.signatures import only_shared, signature_rows
 from ledgerlens.llm.text import mix, shingle_hashes, utf8
 from ledgerlens.sources.tables import materialize
@@ -37,6 +38,8 @@ from ledgerlens.sources.tables import materialize
 # its segment.
 _SEGMENT_BITS, _BAND_BITS = 4, 6
 _SLICES = 32
+# Up to so many sets with one signature are compared with each other, more through a pivot.
+_CROWD = 32
 _TAG = (1 << (_SEGMENT_BITS + _BAND_BITS)) - 1
 
 
@@ -263,7 +266,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     compared with the most typical set among those that share its signatures, which joins
     most of a group of near copies to its original. Then sets of different groups that
     share a relied-on signature are compared, if the shingles that they have in common
-    with any other set are enough. So a large group is not compared in pairs.
+    with any other set are enough. Where a signature has many sets, they meet on their
+    changes against one of them instead, so a large group is not compared in pairs.
     """
     cut = Segmentation(percent)
     sets = materialize(shingle_sets(documents, width), "shingle-sets")
@@ -293,33 +297,44 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         rows.join(hubs, "signature").where("set_id <> b").groupBy(F.col("set_id").alias("a"), "b").count()
         .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     )
-    links = materialize(_similar(materialize(nearest, "pairs"), contents, percent), "links")
+    nearest = materialize(nearest, "pairs")
+    links = materialize(_similar(nearest, contents, percent), "links")
+    # One pivot for most signatures of a crowd: the set that is nearest to the most others.
+    followed = nearest.groupBy("b").agg(F.count("*").alias("followers"))
+    pivots = nearest.join(followed, "b").select(F.col("a").alias("set_id"), F.struct("followers", "b").alias("pivot"))
 
     groups = connected_components(links)
     placed = materialize(
-        rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select("signature", "set_id", "n_shingles", "n_common", "probe", F.coalesce("component", "set_id").alias("component")),
+        rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").join(pivots, "set_id", "left")
+        .select("signature", "set_id", "n_shingles", "n_common", "probe", "pivot", F.coalesce("component", "set_id").alias("component")),
         "signatures",
     )
-    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    placed = placed.join(mixed.select("signature"), "signature", "left_semi").join(common.select("set_id", "slices"), "set_id")
-    placed = materialize(placed, "signatures")
-    others = placed.select("signature", F.col("component").alias("other")).distinct()
-    partner = placed.select(
+    mixed = (
+        placed.groupBy("signature")
+        .agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.max("probe").alias("relied_on"),
+            F.count("*").alias("sets"), F.max("pivot")["b"].alias("pivot"),
+        )
+        .where("low <> high AND relied_on").select("signature", "sets", "pivot")
+    )
+    placed = materialize(placed.drop("pivot").join(mixed, "signature").join(common.select("set_id", "slices"), "set_id"), "signatures")
+    few = placed.where(F.col("sets") <= _CROWD)
+    partner = few.select(
         "signature", F.col("component").alias("other"), F.col("set_id").alias("b"),
         F.col("n_shingles").alias("n_b"), F.col("n_common").alias("common_b"), F.col("slices").alias("slices_b"),
     )
     most_common = F.aggregate(F.zip_with("slices", "slices_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
     across = (
-        placed.where("probe").join(others, "signature").where("component <> other")
-        .join(partner, ["signature", "other"])
+        few.where("probe").join(partner, "signature").where("component <> other")
         .where("struct(n_shingles - n_common, set_id) > struct(n_b - common_b, b)")
         .where(f"{100 + percent} * least(n_common, common_b, n_shingles, n_b) >= {percent} * (n_shingles + n_b)")
         .where((100 + percent) * most_common >= percent * (F.col("n_shingles") + F.col("n_b")))
         .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b"))
-        .distinct()
     )
-    links = links.union(_similar(materialize(across, "pairs"), contents, percent))
+    crowds = placed.where(F.col("sets") > _CROWD).select("pivot", "set_id", "component").distinct()
+    to_pivot, within = pairs_by_changes(crowds, contents, percent)
+    across = materialize(across.union(within).distinct(), "pairs")
+    links = links.union(to_pivot).union(_similar(across, contents, percent))
 
     groups = connected_components(links).join(sizes.withColumnRenamed("set_id", "node"), "node")
     first = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, jaccard, language, licences, lines, mixing, personal_data, quality, sharding, toxicity
+from ledgerlens.llm.pivots import pairs_by_changes
 
 SCHEMA = "doc_id long, text string, lang string, source string, words string, component string"
 ODD = [None, "", "  \n\t", "word", "a b\n\na b", "é ß 漢字", "x" * 20_000]
@@ -34,7 +35,9 @@ def by_id(df):
     return {row["doc_id"]: row for row in df.collect()}
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [1, 32])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(jaccard, "_CROWD", crowd)
     rng = random.Random(1)
     texts = list(ODD)
     for size in (6, 12, 30, 60, 150, 400):
@@ -59,6 +62,26 @@ def test_near_duplicates_match_all_pairs(spark):
     assert len(set(group)) < len(texts) - 12
 
 
+def test_crowd_pairs_match_all_pairs(spark):
+    rng = random.Random(6)
+    pivot = set(range(60))
+    sets = [pivot]
+    for i in range(70):
+        kin = sets[rng.randrange(len(sets))] if i % 3 else pivot
+        lost = rng.sample(sorted(kin), rng.randrange(min(14, len(kin))))
+        sets.append((kin - set(lost)) | {rng.randrange(60, 90) if i % 2 else 1000 * i + k for k in range(rng.randrange(9))})
+    contents = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "set_id long, hashes array<long>")
+    crowds = contents.selectExpr("0L AS pivot", "set_id", "set_id AS component")
+    similar = {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if 100 * len(a & b) >= 80 * len(a | b)}
+    links, pairs = pairs_by_changes(crowds, contents, 80)
+    linked = {row.a for row in links.collect()}
+    assert linked == {j for i, j in similar if i == 0}
+    rest = {(i, j) for i, j in similar if i and not {i, j} <= linked}
+    found = {tuple(row) for row in pairs.collect()}
+    assert rest and rest <= found
+    assert len(found) < len(sets) * (len(sets) - 1) // 4
+
+
 def test_surface_counts_match_a_plain_count(spark):
     rng = random.Random(2)
     texts = [*ODD, "a b c d e f a b c d e g", "x y " * 20, prose(rng, 80) + " # $ | " + prose(rng, 5), "one two\none two\n\nthree"]
