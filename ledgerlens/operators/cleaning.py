@@ -119,12 +119,35 @@ def active_days(events: DataFrame, users: DataFrame, raw_txns: DataFrame) -> Dat
     Events are reduced to days before they meet the users, so an account with a large
     share of all events brings one row per day to the join.
     """
-    window = windows.infer_month_window(raw_txns, "created_at")
-    trusted = windows.keep_in_window(require_fields(events, EVENT_REQUIRED), "event_ts", window)
-    days = trusted.select("user_id", F.to_date("event_ts").alias("event_ts")).distinct()
+    days = _complete_in_month(events, raw_txns).select("user_id", F.to_date("event_ts").alias("event_ts")).distinct()
     return days.join(clean_users(users).select("user_id"), "user_id", "left_semi")
 
 
+def session_visits(events: DataFrame, users: DataFrame, raw_txns: DataFrame) -> DataFrame:
+    """One row per session and user with trusted events: ``events``, ``first_ts``,
+    ``last_ts`` and ``logins``. Events without a session are left out.
+
+    As in :func:`active_days`, events are reduced before they meet the users.
+    """
+    visits = (
+        _complete_in_month(events, raw_txns)
+        .where(F.col("session_id").isNotNull())
+        .groupBy("session_id", "user_id")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+            F.count_if(F.col("event_type") == "login").alias("logins"),
+        )
+    )
+    return visits.join(clean_users(users).select("user_id"), "user_id", "left_semi")
+
+
+def _complete_in_month(events: DataFrame, raw_txns: DataFrame) -> DataFrame:
+    window = windows.infer_month_window(raw_txns, "created_at")
+    return windows.keep_in_window(require_fields(events, EVENT_REQUIRED), "event_ts", window)
+
+
 def transaction_rejections(txns: DataFrame, users: DataFrame) -> DataFrame:
     """Every transactions row that :func:`clean_transactions` drops, with the first rule
     it fails: ``missing_field``, ``invalid_party`` or ``lower_priority_duplicate``.

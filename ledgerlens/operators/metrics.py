@@ -165,18 +165,18 @@ def dau_summary(clean_events: DataFrame, clean_txns: DataFrame) -> DataFrame:
     )
 
 
-def session_summary(clean_events: DataFrame) -> DataFrame:
+def session_summary(visits: DataFrame) -> DataFrame:
     """Per session id: distinct users, events, first and last time, whole seconds
-    between them, and logins. Sessions are taken as given, never split by gaps."""
+    between them, and logins. Sessions are taken as given, never split by gaps.
+    ``visits`` has one row per session and user, see ``cleaning.session_visits``."""
     return (
-        clean_events.where(F.col("session_id").isNotNull())
-        .groupBy("session_id")
+        visits.groupBy("session_id")
         .agg(
-            F.count_distinct("user_id").cast("bigint").alias("users"),
-            F.count(F.lit(1)).cast("bigint").alias("events"),
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-            F.count_if(F.col("event_type") == "login").cast("bigint").alias("logins"),
+            F.count(F.lit(1)).alias("users"),
+            F.sum("events").alias("events"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("logins").alias("logins"),
         )
         .withColumn("duration_seconds", F.timestamp_diff("SECOND", "first_ts", "last_ts").cast("bigint"))
         .select("session_id", "users", "events", "first_ts", "last_ts", "duration_seconds", "logins")

@@ -46,14 +46,15 @@ FAULT_TABLES = {
 }
 
 
-def _clean_copies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _clean_copies(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Written copies of the named clean tables; no other table is copied."""
     t = read_tables(spark, data_dir)
     users, txns, events = t[schemas.USERS], t[schemas.TRANSACTIONS], t[schemas.APP_EVENTS]
-    copies = materialize_all({
-        "clean-transactions": cleaning.clean_transactions(txns, users),
-        "clean-app-events": cleaning.clean_app_events(events, users, txns),
-    })
-    return users, copies["clean-transactions"], copies["clean-app-events"]
+    clean = {
+        schemas.TRANSACTIONS: cleaning.clean_transactions(txns, users),
+        schemas.APP_EVENTS: cleaning.clean_app_events(events, users, txns),
+    }
+    return list(materialize_all({f"clean-{name}": clean[name] for name in names}).values())
 
 
 # Samples
@@ -102,38 +103,40 @@ def inject_null_emails(spark: SparkSession, data_dir: str, rate: float = 0.01, s
 
 
 def inject_missing_amounts(spark: SparkSession, data_dir: str, rate: float = 0.01, seed: int = DEFAULT_SEED) -> DataFrame:
-    _, txns, _ = _clean_copies(spark, data_dir)
+    [txns] = _clean_copies(spark, data_dir, schemas.TRANSACTIONS)
     return faults.inject_nulls_exact(txns, "transaction_id", "amount", rate, seed)
 
 
 def inject_missing_event_types(spark: SparkSession, data_dir: str, rate: float = 0.005, seed: int = DEFAULT_SEED) -> DataFrame:
-    _, _, events = _clean_copies(spark, data_dir)
+    [events] = _clean_copies(spark, data_dir, schemas.APP_EVENTS)
     return faults.inject_nulls_exact(events, "event_id", "event_type", rate, seed)
 
 
 def inject_duplicate_ids(spark: SparkSession, data_dir: str, rate: float = 0.01, seed: int = DEFAULT_SEED) -> DataFrame:
-    _, txns, _ = _clean_copies(spark, data_dir)
+    [txns] = _clean_copies(spark, data_dir, schemas.TRANSACTIONS)
     return faults.inject_duplicate_ids(txns, "transaction_id", ["created_at", "transaction_id"], rate, seed)
 
 
 def inject_backdated(
     spark: SparkSession, data_dir: str, rate: float = 0.02, seed: int = DEFAULT_SEED, month: str = DEFAULT_MONTH
 ) -> DataFrame:
-    users, txns, _ = _clean_copies(spark, data_dir)
+    users = read_table(spark, data_dir, schemas.USERS)
+    [txns] = _clean_copies(spark, data_dir, schemas.TRANSACTIONS)
     return faults.inject_backdated(
         txns, "transaction_id", "created_at", cleaning.PARTIES, users, windows.month_window(spark, month), rate, seed
     )
 
 
 def inject_orphans(spark: SparkSession, data_dir: str, rate: float = 0.01, seed: int = DEFAULT_SEED) -> DataFrame:
-    users, _, events = _clean_copies(spark, data_dir)
+    users = read_table(spark, data_dir, schemas.USERS)
+    [events] = _clean_copies(spark, data_dir, schemas.APP_EVENTS)
     return faults.inject_orphans(events, "event_id", "user_id", users, "user_id", rate, seed)
 
 
 def inject_out_of_window(
     spark: SparkSession, data_dir: str, rate: float = 0.01, seed: int = DEFAULT_SEED, month: str = DEFAULT_MONTH
 ) -> DataFrame:
-    _, _, events = _clean_copies(spark, data_dir)
+    [events] = _clean_copies(spark, data_dir, schemas.APP_EVENTS)
     return faults.inject_out_of_window(events, "event_id", "event_ts", windows.month_window(spark, month), rate, seed)
 
 
@@ -155,7 +158,8 @@ def fault_injection_drill(
     signed up late enough to be eligible).
     """
     out_dir = out_dir or default_output(spark, data_dir, "fault_drill")
-    users, txns, events = _clean_copies(spark, data_dir)
+    users = read_table(spark, data_dir, schemas.USERS)
+    txns, events = _clean_copies(spark, data_dir, schemas.TRANSACTIONS, schemas.APP_EVENTS)
     window = windows.month_window(spark, month)
     r = FAULT_RATES
     bad_txns = faults.inject_backdated(

@@ -189,7 +189,8 @@ def dau_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.session_summary(clean_app_events(spark, data_dir))
+    users, txns, events = _typed(spark, data_dir)
+    return metrics.session_summary(cleaning.session_visits(events, users, txns))
 
 
 # Journeys

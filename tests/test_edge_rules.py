@@ -96,6 +96,23 @@ def test_clean_tables(edge):
     assert sorted(r[0] for r in cleaning.clean_app_events(events, users, txns).collect()) == ["e01", "e02", "e03", "e04"]
 
 
+def test_sessions_count_trusted_events_of_all_their_users(edge, spark):
+    users, txns, _ = edge
+    day = lambda second: T(2026, 1, 6, 9, 0, second)
+    rest = ("/home", None, "web", "macOS 14", "192.0.2.1")
+    rows = [
+        ("a", 1, "login", day(5), "shared", *rest), ("b", 1, "logout", day(50), "shared", *rest),
+        ("c", 2, "login", day(2), "shared", *rest), ("d", 99, "login", day(1), "shared", *rest),
+        ("e", 1, "login", day(3), None, *rest), ("f", 99, "login", day(4), "unknown", *rest),
+        ("g", 5, "page_view", day(7), "single", *rest), ("h", 5, "login", T(2026, 2, 1), "single", *rest),
+    ]
+    events = spark.createDataFrame(rows, schemas.APP_EVENTS_SCHEMA)
+    got = metrics.session_summary(cleaning.session_visits(events, users, txns))
+    assert sorted(map(tuple, got.collect())) == [
+        ("shared", 2, 3, day(2), day(50), 48, 2), ("single", 1, 1, day(7), day(7), 0, 0),
+    ]
+
+
 def test_metrics(edge):
     users, txns, events = edge
     clean = cleaning.clean_transactions(txns, users)
