@@ -5,10 +5,10 @@ which may be any set. With ``weight = 100 * lost + percent * gained`` and
 ``slack = (100 - percent) * size of the pivot``, two sets x and y with c changes in common are
 similar exactly if ``(100 + percent) * c >= weight(x) + weight(y) - slack``, and x is similar to
 the pivot exactly if ``weight(x) <= slack``. So two sets that are both similar to the pivot are
-linked through it, and any other similar pair has more changes in common than
-``weight / (100 + percent)`` of either side that is not, and of its partner. Sets meet on the
-rarest changes that such a number cannot do without. Changes that no other set made count as
-spent, which leaves most sets with no change to meet on.
+linked through it. In any other similar pair one set, x, is not, and then the pair has more than
+``weight(y) / (100 + percent)`` changes in common. The sets meet on the rarest changes of y that
+such a number cannot do without. Changes that no other set made count as spent, which leaves
+many sets with no change to meet on.
 """
 
 from __future__ import annotations
