@@ -34,7 +34,9 @@ _TAG = "spdx license identifier"
 _TAG_TEXT = re.compile(r"spdx-license-identifier:[ \t]*([^\n\r*<]+)")
 _PARTS = re.compile(r"[()]|[a-z0-9.+-]+")
 _RANK = {"or": 1, "and": 2, "with": 3}
-_FAMILY = re.compile(r"[a-z]+")
+_FAMILY = re.compile(r"[0-9]*([a-z]+)")
+# Expressions with more choices are not multiplied out.
+_MOST_CHOICES = 256
 
 _NOT_WORD = {i: " " for i in range(128) if not chr(i).isalnum()} | {i: chr(i + 32) for i in range(65, 91)}
 
@@ -88,6 +90,39 @@ def evaluate(postfix: list[str]) -> list[frozenset[str]]:
     return stack[0]
 
 
+def named_licences(postfix: list[str]) -> list[str]:
+    """The licences of an expression, without the exceptions that follow ``with``."""
+    return [part for part, after in zip(postfix, [*postfix[1:], ""]) if part not in _RANK and after != "with"]
+
+
+def written_choices(postfix: list[str]) -> str:
+    """The expression as its choices: ``or`` between them, ``and`` inside each.
+
+    Brackets joined by ``and`` multiply their choices. An expression with very many is
+    written with its brackets instead, which says the same.
+    """
+    counts: list[int] = []
+    for part in postfix:
+        if part not in _RANK:
+            counts.append(1)
+            continue
+        right, left = counts.pop(), counts.pop()
+        counts.append({"or": left + right, "and": left * right, "with": left}[part])
+        if counts[-1] > _MOST_CHOICES:
+            break
+    else:
+        return " or ".join(dict.fromkeys(" and ".join(sorted(choice)) for choice in evaluate(postfix)))
+    stack: list[tuple[str, int]] = []
+    for part in postfix:
+        if part not in _RANK:
+            stack.append((part, 4))
+            continue
+        right, left = stack.pop(), stack.pop()
+        sides = [text if rank >= _RANK[part] else f"({text})" for text, rank in (left, right)]
+        stack.append((f" {part} ".join(sides), _RANK[part]))
+    return stack[0][0]
+
+
 def _automaton() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for phrase in [*BASE_PHRASES, *NOTICE_PHRASES, _TAG]:
@@ -97,11 +132,11 @@ def _automaton() -> ahocorasick.Automaton:
 
 
 def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
-    """``n_words, n_base, first_word, last_word, base_labels, labels, score`` of a text."""
+    """``n_words, n_base, first_word, last_word, base_labels, labels, score, choices`` of a text."""
     words = (text or "").translate(_NOT_WORD).split(" ")
     words = [word for word in words if word]
     line = f" {' '.join(words)} "
-    starts, base, labels, tagged = [], set(), set(), False
+    starts, base, labels, tagged, choices = [], set(), set(), False, {}
     for last, phrase in automaton.iter(line):
         if phrase in BASE_PHRASES:
             starts.append(last - len(phrase) - 1)
@@ -112,14 +147,14 @@ def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
             labels.add(NOTICE_PHRASES[phrase])
     if tagged:
         for match in _TAG_TEXT.finditer(text.lower()):
-            for part in parse_expression(match[1]) or []:
-                if part not in _RANK and not part.endswith(("-exception", "exception-2.0", "exception-3.1")) and (family := _FAMILY.match(part)):
-                    labels.add(family[0])
+            if expression := parse_expression(match[1]):
+                choices[written_choices(expression)] = None
+                labels |= {family[1] for part in named_licences(expression) if (family := _FAMILY.match(part))}
     labels |= base
     place = lambda start: line.count(" ", 0, start)
     first, last = (place(starts[0]), place(starts[-1])) if starts else (None, None)
     score = 1 - 0.5 ** (len(starts) + len(labels) + tagged)
-    return len(words), len(starts), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score
+    return len(words), len(starts), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score, "; ".join(choices)
 
 
 def licence_scan(documents: DataFrame) -> DataFrame:
@@ -129,12 +164,13 @@ def licence_scan(documents: DataFrame) -> DataFrame:
     characters, A-Z in lower case. Returns ``doc_id``, ``n_words``, ``n_base`` (places of
     the base phrases), ``first_word`` and ``last_word`` (the first and last of these places,
     counted in words from 0, else NULL), ``base_labels``, ``labels`` (with those of further
-    notices and of licence expressions) and ``score``, which grows with the evidence from 0
-    towards 1. NULL counts as empty.
+    notices and of licence expressions), ``score``, which grows with the evidence from 0
+    towards 1, and ``choices``: what each distinct licence expression offers, such as
+    ``mit or apache-2.0 and isc``, with ``; `` between expressions. NULL counts as empty.
     """
     columns = {
         "n_words": "long", "n_base": "long", "first_word": "long", "last_word": "long",
-        "base_labels": "string", "labels": "string", "score": "double",
+        "base_labels": "string", "labels": "string", "score": "double", "choices": "string",
     }
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

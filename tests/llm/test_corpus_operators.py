@@ -215,6 +215,20 @@ def test_licence_phrases_and_tags(spark):
     assert (got[8].base_labels, got[8].labels) == ("", "bsd,mit") and got[0].n_words == 0
 
 
+def test_licence_tags_keep_their_choices(spark):
+    tags = ["MIT OR GPL", "MIT AND GPL", "GPL-2.0 WITH Linux-syscall-note", "0BSD", "(MIT OR ISC) AND Zlib"]
+    many = " AND ".join(f"(a{i} OR b{i})" for i in range(60))
+    got = by_id(licences.licence_scan(documents(spark, [f"SPDX-License-Identifier: {tag}" for tag in [*tags, many]])))
+    assert [(got[i].labels, got[i].choices) for i in range(len(tags))] == [
+        ("gpl,mit", "mit or gpl"),
+        ("gpl,mit", "gpl and mit"),
+        ("gpl", "gpl-2.0 with linux-syscall-note"),
+        ("bsd", "0bsd"),
+        ("isc,mit,zlib", "mit and zlib or isc and zlib"),
+    ]
+    assert got[len(tags)].choices == many.lower()
+
+
 def test_empty_tables(spark):
     none, labels = documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int")
     assert jaccard.near_duplicates(none).isEmpty()
