@@ -9,7 +9,9 @@ that have not seen the document.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,24 +27,79 @@ def tokens(text: str | None) -> set[str]:
     return set(_TOKEN.findall(text.lower())) if text else set()
 
 
-def _probability(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(features @ weights[1:] + weights[0], -30, 30)))
+class Features:
+    """Which words occur in each text, kept as their places, and dense columns after them."""
 
+    def __init__(self, rows: np.ndarray, places: np.ndarray, dense: np.ndarray, words: int):
+        self.rows, self.places, self.dense, self.words = rows, places, dense, words
+        self.by_place = rows[np.argsort(places, kind="stable")]
+        self.row_ends = np.cumsum([0, *np.bincount(rows, minlength=len(dense))])
+        self.place_ends = np.cumsum([0, *np.bincount(places, minlength=words)])
 
-def fit_linear(features: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> np.ndarray:
+    @classmethod
+    def of(cls, found: list[list[int]], words: int) -> Features:
+        """The features of texts, given the places of each one's words in ascending order."""
+        rows = np.repeat(np.arange(len(found)), np.array([len(places) for places in found], int))
+        return cls(rows, np.fromiter(chain.from_iterable(found), np.int64, len(rows)), np.empty((len(found), 0)), words)
+
+    def add(self, column: np.ndarray) -> None:
+        self.dense = np.hstack([self.dense, column[:, None]])
+
+    def part(self, chosen: np.ndarray) -> Features:
+        """The chosen texts only."""
+        held = chosen[self.rows]
+        return Features((np.cumsum(chosen) - 1)[self.rows[held]], self.places[held], self.dense[chosen], self.words)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of every text's features; the intercept comes first."""
+        words, dense = weights[1 : self.words + 1], weights[self.words + 1 :]
+        return weights[0] + _sums(words[self.places], self.row_ends) + self.dense @ dense
+
+    def total(self, values: np.ndarray, power: int = 1) -> np.ndarray:
+        """The sum over the texts of ``values`` times every feature raised to ``power``."""
+        return np.concatenate([[values.sum()], _sums(values[self.by_place], self.place_ends), values @ self.dense**power])
+
+
+def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs of ``values``, empty ones included."""
+    return np.diff(np.concatenate([[0.0], np.cumsum(values)])[ends])
+
+
+def _probability(features: Features, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(features.times(weights), -30, 30)))
+
+
+def _solve(curve: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """A step whose product with ``curve`` is close to ``slope``, by conjugate gradients."""
+    step, rest = np.zeros(len(slope)), slope
+    scaled = rest / diagonal
+    way, size = scaled, rest @ scaled
+    enough = 1e-2 * size
+    while size > enough:
+        bent = curve(way)
+        length = size / (way @ bent)
+        step, rest = step + length * way, rest - length * bent
+        scaled = rest / diagonal
+        before, size = size, rest @ scaled
+        way = scaled + size / before * way
+    return step
+
+
+def fit_linear(features: Features, labels: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     """Logistic regression by Newton steps; the intercept comes first and is not penalised."""
-    x = np.hstack([np.ones((len(features), 1)), features])
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(1 + features.words + features.dense.shape[1])
     shrink = np.full(len(weights), penalty)
     shrink[0] = 1e-3
-    for _ in range(25):
+    enough = 1e-6 * (features.total(labels - 0.5) ** 2 / (features.total(np.full(len(labels), 0.25), 2) + shrink)).sum()
+    for _ in range(50):
         p = _probability(features, weights)
-        slope = x.T @ (labels - p) - shrink * weights
-        curve = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(shrink)
-        step = np.linalg.solve(curve, slope)
-        weights = weights + step
-        if np.abs(step).max() < 1e-4:
+        slope = features.total(labels - p) - shrink * weights
+        spread = p * (1 - p) + 1e-9
+        diagonal = features.total(spread, 2) + shrink
+        if (slope**2 / diagonal).sum() <= enough:
             break
+        curve = lambda way, spread=spread: features.total(spread * features.times(way)) + shrink * way
+        weights = weights + _solve(curve, diagonal, slope)
     return weights
 
 
@@ -54,18 +111,16 @@ class Chain:
     vocabulary: dict[str, int]
     models: list[np.ndarray]
 
-    def features(self, texts) -> np.ndarray:
-        found = np.zeros((len(texts), len(self.vocabulary)), np.float32)
-        for row, text in enumerate(texts):
-            found[row, [self.vocabulary[t] for t in self.vocabulary.keys() & tokens(text)]] = 1
-        return found
+    def places(self, text: str | None) -> list[int]:
+        """The places in the vocabulary of the words that occur in a text."""
+        return sorted(self.vocabulary[token] for token in tokens(text) if token in self.vocabulary)
 
     def predict(self, texts) -> np.ndarray:
         """The probability of each category, one column each."""
-        features = self.features(texts)
+        features = Features.of([self.places(text) for text in texts], len(self.vocabulary))
         for model in self.models:
-            features = np.hstack([features, _probability(features, model)[:, None]])
-        return features[:, len(self.vocabulary) :]
+            features.add(_probability(features, model))
+        return features.dense
 
     def score(self, text: Column) -> Column:
         """The probabilities of a text as an array in the order of the categories."""
@@ -77,8 +132,8 @@ class Chain:
         return scores(text)
 
 
-def _telling_words(sample: DataFrame, categories: list[str], size: int, evidence: float) -> list[str]:
-    """The words most dependent on any category, by the log likelihood ratio of a 2x2 table."""
+def _telling_words(sample: DataFrame, categories: list[str], evidence: float) -> list[str]:
+    """All words that depend on any category, by the log likelihood ratio of a 2x2 table."""
     split = F.udf(lambda text: sorted(tokens(text)), "array<string>")
     seen = (
         sample.select(F.explode(split("text")).alias("token"), *categories)
@@ -103,11 +158,8 @@ def _telling_words(sample: DataFrame, categories: list[str], size: int, evidence
 
     if not totals["all"]:
         return []
-    words = [
-        seen.withColumn("ratio", ratio(c)).where(f"ratio >= {evidence}").orderBy(F.desc("ratio"), "token").limit(size // len(categories))
-        for c in categories
-    ]
-    return sorted({row["token"] for chosen in words for row in chosen.select("token").collect()})
+    telling = seen.where(F.greatest(*[ratio(c) for c in categories], F.lit(0.0)) >= evidence)
+    return sorted(row["token"] for row in telling.select("token").collect())
 
 
 def fit_chain(
@@ -115,41 +167,40 @@ def fit_chain(
     labels: DataFrame,
     categories: list[str],
     most_labelled: int = 20_000,
-    vocabulary: int = 128,
     evidence: float = 20.0,
 ) -> Chain:
     """Fit the chain on at most ``most_labelled`` labelled documents, picked by hash.
 
     ``labels`` holds ``doc_id`` and a 0/1 column for each category; rows with a NULL are not
-    used. The models see which of up to ``vocabulary`` words occur, those whose dependence
-    on a category has at least the given ``evidence``. Without labelled documents every
+    used. The models see which words occur of all those whose dependence on a category has
+    at least the given ``evidence``. Without labelled documents every
     probability is one half.
     """
     known = labels.select("doc_id", *[F.col(c).cast("int").alias(c) for c in categories]).dropna().dropDuplicates(["doc_id"])
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
     sample = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").cache()
-    words = _telling_words(sample, categories, vocabulary, evidence)
-    chain = Chain(categories, {word: i for i, word in enumerate(words)}, [])
+    words = _telling_words(sample, categories, evidence)
+    fitted = Chain(categories, {word: i for i, word in enumerate(words)}, [])
 
     def present(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(chain.vocabulary[t] for t in chain.vocabulary.keys() & tokens(text)) for text in texts], dtype=object)
+        return pd.Series([fitted.places(text) for text in texts], dtype=object)
 
     rows = sample.select("doc_id", F.pandas_udf(present, "array<int>")("text").alias("words"), *categories).orderBy("doc_id", "words").collect()
     sample.unpersist()
-    features = np.zeros((len(rows), len(words)), np.float32)
-    for i, row in enumerate(rows):
-        features[i, row["words"]] = 1
+    features = Features.of([row["words"] for row in rows], len(words))
     folds = np.arange(len(rows)) % _FOLDS
     for category in categories:
         target = np.array([row[category] for row in rows], float)
-        chain.models.append(fit_linear(features, target))
+        fitted.models.append(fit_linear(features, target))
+        if category == categories[-1]:
+            break
         held_out = np.full(len(rows), target.mean() if len(rows) else 0.5)
         for fold in range(_FOLDS):
             rest, own = folds != fold, folds == fold
             if rest.any() and own.any():
-                held_out[own] = _probability(features[own], fit_linear(features[rest], target[rest]))
-        features = np.hstack([features, held_out[:, None].astype(np.float32)])
-    return chain
+                held_out[own] = _probability(features.part(own), fit_linear(features.part(rest), target[rest]))
+        features.add(held_out)
+    return fitted
 
 
 def toxicity(documents: DataFrame, labels: DataFrame, categories: list[str], threshold: float = 0.3) -> DataFrame:

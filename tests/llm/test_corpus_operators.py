@@ -169,6 +169,16 @@ def test_toxic_words_are_learnt(spark):
     assert [got[i].rejected for i in range(len(texts))] == [i < 200 and i % 5 == 0 for i in range(len(texts))]
 
 
+def test_every_telling_word_counts(spark):
+    rng = random.Random(10)
+    insults = [f"insult{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(80)]
+    toxic = lambda i: f" {insults[i // 2 % 80]}" if i % 2 else ""
+    texts = [prose(rng, 20) + toxic(i) for i in range(3000)]
+    labels = spark.createDataFrame([(i, 0, i % 2) for i in range(3000)], "doc_id long, poor int, toxic int")
+    got = by_id(toxicity.toxicity(documents(spark, texts), labels, ["poor", "toxic"], threshold=0.5))
+    assert [got[i].rejected for i in range(3000)] == [i % 2 == 1 for i in range(3000)]
+
+
 def test_held_out_languages_are_recognised(spark):
     rng = random.Random(8)
     write = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
