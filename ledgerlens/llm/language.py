@@ -44,7 +44,7 @@ class Encoder:
     def encode(self, text: str | None) -> np.ndarray | None:
         """The text's vector; None if it has no letter."""
         letters = _NO_LETTERS.sub(" ", text.lower()) if text else ""
-        if not letters.strip():
+        if not any(map(str.isalpha, letters)):
             return None
         codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
         grams, counts = np.unique(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:], return_counts=True)
@@ -70,12 +70,13 @@ def training_sample(documents: DataFrame, per_language: int) -> DataFrame:
     """``text`` and ``lang`` of about ``per_language`` documents of each language, by hash.
 
     Each language's documents are counted and the same share of its hash range is taken, so
-    no language is sorted as a whole.
+    no language is sorted as a whole. The counts, one row for each language, are broadcast,
+    so no text is shuffled.
     """
     known = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
     counts = known.groupBy("lang").agg(F.count("*").alias("in_language"))
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
-    return known.join(counts, "lang").where(draw * F.col("in_language") < per_language).select("lang", "text")
+    return known.join(F.broadcast(counts), "lang").where(draw * F.col("in_language") < per_language).select("lang", "text")
 
 
 def fit_prototypes(sample: DataFrame, dimensions: int = DIMENSIONS) -> dict[str, np.ndarray]:
@@ -88,7 +89,8 @@ def fit_prototypes(sample: DataFrame, dimensions: int = DIMENSIONS) -> dict[str,
                 vector = encoder.encode(text)
                 if vector is not None and (size := np.linalg.norm(vector)):
                     sums[lang] = sums.get(lang, 0) + vector / size
-        yield pd.DataFrame({"lang": list(sums), "part": [v.astype(float) for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "part": [v.astype(float) for v in sums.values()]})
 
     parts = sample.select("lang", "text").mapInPandas(bundle, "lang string, part array<double>")
     total = parts.select("lang", F.posexplode("part")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
@@ -128,8 +130,11 @@ def predict(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
 def identify_languages(documents: DataFrame, held_out: Column, per_language: int = 2_000) -> DataFrame:
     """The language of every document, learnt from the labelled ones that are not held out.
 
-    Takes ``doc_id``, ``text`` and ``lang``; ``lang`` is read for training only. Returns
-    ``doc_id``, ``held_out``, ``lang_pred`` and ``score`` (the cosine, from 0 to 1).
+    Takes ``doc_id``, ``text`` and ``lang``; ``lang`` is read for training only, in about
+    ``per_language`` documents of each language. Returns ``doc_id``, ``held_out``,
+    ``lang_pred`` and ``score`` (the cosine, from 0 to 1), one row for each document, repeated
+    rows included. A text that is NULL or has no letter, such as one of digits or fractions, is
+    ``und`` with score 0.
     """
     prototypes = fit_prototypes(training_sample(documents.where(~held_out), per_language))
     return (

@@ -190,6 +190,13 @@ def test_held_out_languages_are_recognised(spark):
     assert all(0 <= row.score <= 1 for row in got.values())
 
 
+def test_languages_of_letterless_texts_and_empty_partitions(spark):
+    texts = ["abc abd", "½² 12", "xyz xyy", None]
+    rows = documents(spark, texts, ["p", "p", "q", "q"]).repartitionByRange(9, "doc_id")
+    got = by_id(language.identify_languages(rows, F.lit(False)))
+    assert [got[i].lang_pred for i in range(4)] == ["p", "und", "q", "und"]
+
+
 def test_one_of_similar_lines_stays(spark):
     rng = random.Random(9)
     line = prose(rng, 60)
