@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    decontamination, jaccard, language, licences, lines, mixing, personal_data as personal, quality, sharding, toxicity as toxic,
+    decontamination, jaccard, language, licences, lines, mixing, personal_data as personal, quality, search, sharding,
+    toxicity as toxic,
 )
 from ledgerlens.sources.tables import read_table, run_folder
 
@@ -75,3 +76,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences named in every document, to decide what may be used."""
     return licences.licence_scan(read_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents nearest in words to each benchmark item, to review what resembles it."""
+    return search.ranked_search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
