@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    decontamination, jaccard, language, licences, lines, mixing, personal_data as personal, quality, search, sharding,
+    additive, decontamination, jaccard, language, licences, lines, mixing, personal_data as personal, quality, search, sharding,
     toxicity as toxic,
 )
 from ledgerlens.sources.tables import read_table, run_folder
@@ -81,3 +81,9 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents nearest in words to each benchmark item, to review what resembles it."""
     return search.ranked_search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document reads; a quarter of the labels is held out to measure accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return additive.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), held_out)
