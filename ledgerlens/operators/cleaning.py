@@ -119,7 +119,7 @@ def active_days(events: DataFrame, users: DataFrame, raw_txns: DataFrame) -> Dat
     Events are reduced to days before they meet the users, so an account with a large
     share of all events brings one row per day to the join.
     """
-    days = _complete_in_month(events, raw_txns).select("user_id", F.to_date("event_ts").alias("event_ts")).distinct()
+    days = complete_in_month(events, raw_txns).select("user_id", F.to_date("event_ts").alias("event_ts")).distinct()
     return days.join(clean_users(users).select("user_id"), "user_id", "left_semi")
 
 
@@ -130,7 +130,7 @@ def session_visits(events: DataFrame, users: DataFrame, raw_txns: DataFrame) ->
     As in :func:`active_days`, events are reduced before they meet the users.
     """
     visits = (
-        _complete_in_month(events, raw_txns)
+        complete_in_month(events, raw_txns)
         .where(F.col("session_id").isNotNull())
         .groupBy("session_id", "user_id")
         .agg(
@@ -143,7 +143,8 @@ def session_visits(events: DataFrame, users: DataFrame, raw_txns: DataFrame) ->
     return visits.join(clean_users(users).select("user_id"), "user_id", "left_semi")
 
 
-def _complete_in_month(events: DataFrame, raw_txns: DataFrame) -> DataFrame:
+def complete_in_month(events: DataFrame, raw_txns: DataFrame) -> DataFrame:
+    """Events with every required field inside the month of the raw transactions."""
     window = windows.infer_month_window(raw_txns, "created_at")
     return windows.keep_in_window(require_fields(events, EVENT_REQUIRED), "event_ts", window)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
-from ledgerlens.operators import cleaning, journeys, metrics, quality, windows
+from ledgerlens.operators import adoption, cleaning, journeys, ledger, metrics, quality, sessions, windows
 from ledgerlens.sources.tables import read_table, read_tables
 
 
@@ -193,6 +193,20 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.session_summary(cleaning.session_visits(events, users, txns))
 
 
+def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    users, txns, events = _typed(spark, data_dir)
+    resumed = read_table(spark, data_dir, schemas.RESUMED_EVENTS)
+    return sessions.session_gaps(events.unionByName(resumed), users, txns)
+
+
+def account_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.account_ledger(clean_transactions(spark, data_dir))
+
+
+def feature_adoption_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adoption.feature_adoption_curve(clean_transactions(spark, data_dir), read_table(spark, data_dir, schemas.USERS))
+
+
 # Journeys
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 USERS = "users"
 TRANSACTIONS = "transactions"
 APP_EVENTS = "app_events"
+RESUMED_EVENTS = "resumed_events"
 RAW_USERS = "raw_users"
 RAW_TRANSACTIONS = "raw_transactions"
 RAW_APP_EVENTS = "raw_app_events"
@@ -65,6 +66,7 @@ SCHEMAS = {
     USERS: USERS_SCHEMA,
     TRANSACTIONS: TRANSACTIONS_SCHEMA,
     APP_EVENTS: APP_EVENTS_SCHEMA,
+    RESUMED_EVENTS: APP_EVENTS_SCHEMA,
 }
 
 # The typed table each raw delivery loads into.

@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 _LOG = "_commits"
@@ -37,23 +38,24 @@ def version_path(root: str, version: str, name: str) -> str:
     return f"{root}/versions/{version}/{name}"
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], partition_by: tuple[str, ...] = ()) -> str:
     """Write ``tables`` as a new version under ``root`` and commit it; return the version."""
     version = new_version()
-    write_tables(root, version, tables)
+    write_tables(root, version, tables, partition_by)
     commit(spark, root, version, tables)
     return version
 
 
-def write_tables(root: str, version: str, tables: dict[str, DataFrame]) -> None:
-    """Write ``tables`` into the (uncommitted) ``version``, a few at a time.
+def write_tables(root: str, version: str, tables: dict[str, DataFrame], partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``tables`` into the (uncommitted) ``version``, a few at a time, each in one
+    folder for every value of the ``partition_by`` columns.
 
     Raises the first failed write, so a caller never commits a partial version.
     """
 
     def write(item):
         name, df = item
-        df.write.mode("errorifexists").parquet(version_path(root, version, name))
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(version_path(root, version, name))
 
     with ThreadPoolExecutor(max_workers=max(1, min(PARALLEL_WRITES, len(tables)))) as pool:
         list(pool.map(write, tables.items()))
@@ -78,9 +80,13 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return row["version"] if row else None
 
 
-def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
-    """A table of the given (default: latest) committed version."""
+def read_published(
+    spark: SparkSession, root: str, name: str, version: str | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """A table of the given (default: latest) committed version, read with its own schema
+    unless told otherwise."""
     v = version or current_version(spark, root)
     if v is None:
         raise FileNotFoundError(f"nothing is published under {root}")
-    return spark.read.parquet(version_path(root, v, name))
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(version_path(root, v, name))

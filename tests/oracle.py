@@ -11,7 +11,7 @@ import duckdb
 
 from ledgerlens import schemas
 
-TABLES = schemas.TYPED_TABLES + schemas.RAW_TABLES
+TABLES = schemas.TYPED_TABLES + schemas.RAW_TABLES + (schemas.RESUMED_EVENTS,)
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

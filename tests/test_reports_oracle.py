@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.operators import cleaning, metrics, quality, windows
+from ledgerlens.operators import adoption, cleaning, ledger, metrics, quality, sessions, windows
 from ledgerlens.plans import reports
 
 from oracle import assert_same, duck
@@ -41,6 +41,9 @@ CASES = [
     ("daily_active_users_series", reports.daily_active_users_series, metrics.DAILY_ACTIVE_USERS_SERIES_SQL, False),
     ("dau_summary", reports.dau_summary, metrics.DAU_SUMMARY_SQL, False),
     ("session_summary", reports.session_summary, metrics.SESSION_SUMMARY_SQL, False),
+    ("session_gaps", reports.session_gaps, sessions.SESSION_GAPS_SQL, False),
+    ("account_ledger", reports.account_ledger, ledger.ACCOUNT_LEDGER_SQL, False),
+    ("feature_adoption_curve", reports.feature_adoption_curve, adoption.FEATURE_ADOPTION_CURVE_SQL, False),
     ("nonstandard_code_values", reports.nonstandard_code_values, quality.NONSTANDARD_CODE_VALUES_SQL, False),
     ("suspicious_transfers", reports.suspicious_transfers, quality.SUSPICIOUS_TRANSFERS_SQL, False),
     ("duplicate_user_emails", reports.duplicate_user_emails, quality.DUPLICATE_USER_EMAILS_SQL, False),
