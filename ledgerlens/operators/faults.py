@@ -31,54 +31,41 @@ def exact_count(rate: float) -> Callable[[Column], Column]:
     return lambda n: F.least(n, F.greatest(F.lit(1), F.floor(n * F.lit(float(rate))).cast("bigint")))
 
 
-def sample_exact(
-    df: DataFrame,
-    key: str,
-    rate: float,
-    seed: int,
-    salt: str = "sample",
-    count: Callable[[Column], Column] | None = None,
-    name: str = "selected",
-) -> DataFrame:
-    """Add boolean ``name``: true on exactly ``k`` rows, the ``k`` smallest draws.
-
-    ``k`` follows :func:`exact_count` unless ``count`` maps the row count to another
-    number. Rows are hashed into buckets; one aggregate counts rows per bucket, whole
-    buckets below the boundary are taken, and only the boundary bucket is ranked.
-    Nothing is sorted globally and no group holds more than one bucket. The bucket
-    counts are aggregated when this function is called (one job); ``df`` is read again
-    by the returned plan, so pass a materialised table when it is expensive to compute.
+def exact_choice(
+    df: DataFrame, key: str, rate: float, seed: int, salt: str = "sample", count: Callable[[Column], Column] | None = None
+) -> Column:
+    """A condition that holds for exactly ``k`` rows of ``df``, those with the ``k`` smallest draws.
+
+    ``k`` follows :func:`exact_count` unless ``count`` maps the row count to another number.
+    ``key`` must be unique; rows that repeat a key are chosen or left together.
+
+    The largest chosen draw is looked up when this function is called, by two jobs that read
+    the key column alone: one counts rows per hash bucket, one orders the single bucket in
+    which the ``k``-th draw lies. Applying the condition is then part of one pass over the rows.
     """
     rule = count or exact_count(rate)
     u = uniform(seed, salt, key)
-    drawn = df.withColumn("_u", u).withColumn("_b", F.floor(F.col("_u") * BUCKETS).cast("bigint"))
-    per_bucket = drawn.groupBy("_b").agg(F.count(F.lit(1)).alias("_cnt"))
-    whole = Window.partitionBy()
+    drawn = df.select(key, u.alias("_u")).withColumn("_b", F.floor(F.col("_u") * BUCKETS).cast("bigint"))
     upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_bucket.select(
-        "_b",
-        "_cnt",
-        F.sum("_cnt").over(upto).alias("_incl"),
-        F.sum("_cnt").over(whole).alias("_n"),
-    ).withColumn("_k", rule(F.col("_n")))
-    boundary = cum.where(
-        (F.col("_incl") - F.col("_cnt") < F.col("_k")) & (F.col("_k") <= F.col("_incl"))
-    ).select(
-        F.col("_b").alias("_bstar"),
-        (F.col("_k") - (F.col("_incl") - F.col("_cnt"))).alias("_need"),
+    border = (
+        drawn.groupBy("_b")
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+        .select("_b", (F.sum("_cnt").over(upto) - F.col("_cnt")).alias("_before"), "_cnt", rule(F.sum("_cnt").over(Window.partitionBy())).alias("_k"))
+        .where((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_cnt")))
+        .first()
     )
-    # With k = 0 there is no boundary bucket: pad with one row that selects nothing.
-    none = df.sparkSession.range(1).select(F.lit(-1).cast("bigint").alias("_bstar"), F.lit(0).cast("bigint").alias("_need"))
-    bound = boundary.unionByName(none).agg(F.max("_bstar").alias("_bstar"), F.max("_need").alias("_need"))
-    # The boundary is one row (bucket and rows still needed) from an aggregate of at
-    # most BUCKETS rows; resolving it here turns both into literals for the row pass,
-    # and keeps injectors that feed one another free of nested subqueries.
-    row = bound.first()
-    bstar, need = F.lit(row["_bstar"]), F.lit(row["_need"])
-    rest = drawn.where(F.col("_b") != bstar).withColumn(name, F.col("_b") < bstar)
-    rank = Window.partitionBy("_b").orderBy("_u", key)
-    edge = drawn.where(F.col("_b") == bstar).withColumn(name, F.row_number().over(rank) <= need)
-    return rest.unionByName(edge).drop("_u", "_b")
+    if border is None:
+        return F.lit(False)
+    in_bucket = drawn.where(F.col("_b") == border["_b"]).orderBy("_u", key).limit(border["_k"] - border["_before"])
+    last = in_bucket.select(F.max(F.struct("_u", F.col(key).alias("_key"))).alias("last")).first()["last"]
+    return F.coalesce((u < last["_u"]) | ((u == last["_u"]) & (F.col(key) <= last["_key"])), F.lit(False))
+
+
+def sample_exact(
+    df: DataFrame, key: str, rate: float, seed: int, salt: str = "sample", name: str = "selected"
+) -> DataFrame:
+    """Add boolean ``name``: true on exactly ``k`` rows, see :func:`exact_choice`."""
+    return df.withColumn(name, exact_choice(df, key, rate, seed, salt))
 
 
 def inject_nulls_at_rate(df: DataFrame, key: str, col: str, rate: float, seed: int, salt: str = "null-rate") -> DataFrame:
@@ -143,14 +130,12 @@ def inject_backdated(
         F.col(dim_key).alias("_cand"), F.col(since).alias("_cand_since")
     )
     numbered = ordinal.with_row_number(eligible, [F.col("_cand")], "_idx")
-    m = numbered.select(F.count(F.lit(1))).scalar()
-    marked = sample_exact(facts, key, rate, seed, "backdate", name="_hit")
-    hit = F.col("_hit") & (m > 0)
-    chosen = (
-        marked.where(hit)
-        .withColumn("_idx", F.floor(uniform(seed, "backdate-user", key) * m).cast("bigint") + 1)
-        .join(numbered, "_idx")
-    )
+    m = numbered.count()
+    if not m:
+        return facts
+    pick = F.floor(uniform(seed, "backdate-user", key) * m).cast("bigint") + 1
+    chosen = exact_choice(facts, key, rate, seed, "backdate")
+    marked = facts.withColumn("_idx", _only_where(chosen, pick, key)).join(numbered, "_idx", "left")
     upper = F.greatest(
         F.timestamp_add("HOUR", F.lit(1), start),
         F.timestamp_add("MINUTE", F.lit(-1), F.col("_cand_since")),
@@ -159,14 +144,19 @@ def inject_backdated(
     new_ts = F.timestamp_add("SECOND", F.floor(uniform(seed, "backdate-time", key) * width).cast("bigint"), start)
     first = uniform(seed, "backdate-side", key) < 0.5
     a, b = parties
+    hit = F.col("_cand").isNotNull()
     replaced = {
-        a: F.when(first, F.col("_cand")).otherwise(F.col(a)),
-        b: F.when(first, F.col(b)).otherwise(F.col("_cand")),
-        ts: new_ts,
+        a: F.when(hit & first, F.col("_cand")).otherwise(F.col(a)),
+        b: F.when(hit & ~first, F.col("_cand")).otherwise(F.col(b)),
+        ts: F.when(hit, new_ts).otherwise(F.col(ts)),
     }
-    changed = chosen.select(*[replaced.get(c, F.col(c)).alias(c) for c in facts.columns])
-    unchanged = marked.where(~hit).select(*facts.columns)
-    return unchanged.unionByName(changed)
+    return marked.select(*[replaced.get(c, F.col(c)).alias(c) for c in facts.columns])
+
+
+def _only_where(chosen: Column, number: Column, key: str) -> Column:
+    """``number`` where ``chosen``. Other rows get a negative number, which matches nothing in a
+    join and differs from row to row, so that they spread over all tasks."""
+    return F.when(chosen, number).otherwise(-1 - F.abs(F.hash(key).cast("bigint")))
 
 
 def inject_duplicate_ids(
@@ -181,23 +171,15 @@ def inject_duplicate_ids(
     returned unchanged.
     """
     numbered = ordinal.with_row_number(df, [F.col(c) for c in order], "_ord")
-    later = numbered.where(F.col("_ord") > 1)
 
     def k_of(n_later: Column) -> Column:
         n = n_later + 1
         k = F.least(n - 1, F.greatest(F.lit(1), F.floor(n * F.lit(float(rate))).cast("bigint")))
         return F.when(n > 2, k).otherwise(F.lit(0))
 
-    marked = sample_exact(later, key, rate, seed, "duplicate", count=k_of, name="_hit")
+    later = F.col("_ord") > 1
+    chosen = later & exact_choice(numbered.where(later), key, rate, seed, "duplicate", k_of)
     source = numbered.select(F.col("_ord").alias("_src"), F.col(key).alias("_src_key"))
-    pick = (F.floor(uniform(seed, "duplicate-source", key) * (F.col("_ord") - 1)).cast("bigint") + 1)
-    copied = (
-        marked.where(F.col("_hit"))
-        .withColumn("_src", pick)
-        .join(source, "_src")
-        .withColumn(key, F.col("_src_key"))
-        .select(*df.columns)
-    )
-    kept = marked.where(~F.col("_hit")).select(*df.columns)
-    first = numbered.where(F.col("_ord") == 1).select(*df.columns)
-    return first.unionByName(kept).unionByName(copied)
+    pick = F.floor(uniform(seed, "duplicate-source", key) * (F.col("_ord") - 1)).cast("bigint") + 1
+    copied = numbered.withColumn("_src", _only_where(chosen, pick, key)).join(source, "_src", "left")
+    return copied.withColumn(key, F.coalesce("_src_key", key)).select(*df.columns)

@@ -7,22 +7,28 @@ user ordered by time) puts every row of a user into one task, which a monitoring
 account holding a tenth of all events would overload. Here the search runs at three
 granularities, each of which bounds the rows that meet in one place:
 
-1. events in the same minute as the transfer (an equi-join on user and minute);
+1. the last event in the same minute as the transfer, not later than it (per user-minute,
+   carried forward from events to transfers in order of time);
 2. the last event of an earlier minute of the same day (per user-day, at most 1440
    minute summaries plus the transfer minutes);
 3. the last event of an earlier day (per user, at most one row per active day).
 
 The first level that finds an event holds the answer, since later levels only look
-further back. The result is exact, with no limit on how far back the event lies.
+further back. The result is exact, with no limit on how far back the event lies, and no
+transfer is ever paired with more than one event.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.status import COMPLETED
 from ledgerlens.operators.cleaning import CLEAN_APP_EVENTS_SQL, CLEAN_TRANSACTIONS_SQL
+from ledgerlens.sources.tables import materialize
+
 
 def _seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 of a zone-less time."""
@@ -62,17 +68,23 @@ def asof_latest(
     fields = ["_rts", "_tie"] + [f"_p_{c}" for c in payload]
     packed = F.struct(rank.alias("_rank"), *[F.col(f) for f in fields])
 
-    # 1. Same minute, not later than the transfer.
-    same = (
-        l.join(r, (l["_by"] == r["_by"]) & (l["_lmin"] == r["_rmin"]) & (r["_rts"] <= l["_lts"]))
-        .groupBy("_lk")
-        .agg(F.max(packed).alias("_m1"))
+    # 1. Latest event of the same minute, not later than the transfer: running last over the
+    # minute's events and transfers. Events of minutes without a transfer are left out.
+    asked_min = l.select("_by", F.col("_lday").alias("_rday"), F.col("_lmin").alias("_rmin")).distinct()
+    events = r.join(asked_min, ["_by", "_rmin"], "left_semi").select(
+        "_by", F.col("_rmin").alias("_lmin"), F.col("_rts").alias("_lts"), packed.alias("_event")
+    )
+    up_to_now = Window.partitionBy("_by", "_lmin").orderBy("_lts")
+    same_min = (
+        events.unionByName(l.withColumn("_transfer", F.lit(True)), allowMissingColumns=True)
+        .withColumn("_m1", F.max("_event").over(up_to_now))
+        .where(F.col("_transfer"))
+        .select("_lk", "_by", "_lmin", "_lday", "_m1")
     )
 
     # 2. Last event of an earlier minute the same day: running last over the day's
     # minutes, read at each transfer minute.
     per_minute = r.groupBy("_by", "_rday", "_rmin").agg(F.max(packed).alias("_last"))
-    asked_min = l.select("_by", F.col("_lday").alias("_rday"), F.col("_lmin").alias("_rmin")).distinct()
     day_line = per_minute.unionByName(asked_min.withColumn("_last", F.lit(None).cast(per_minute.schema["_last"].dataType)))
     before_min = Window.partitionBy("_by", "_rday").orderBy("_rmin").rangeBetween(Window.unboundedPreceding, -1)
     earlier_min = (
@@ -93,13 +105,8 @@ def asof_latest(
     )
 
     found = (
-        l.join(same, "_lk", "left")
-        .join(
-            earlier_min,
-            (l["_by"] == earlier_min["_by"]) & (l["_lday"] == earlier_min["_rday"]) & (l["_lmin"] == earlier_min["_rmin"]),
-            "left",
-        )
-        .join(earlier_day, (l["_by"] == earlier_day["_by"]) & (l["_lday"] == earlier_day["_rday"]), "left")
+        same_min.join(earlier_min.withColumnsRenamed({"_rday": "_lday", "_rmin": "_lmin"}), ["_by", "_lday", "_lmin"], "left")
+        .join(earlier_day.withColumnRenamed("_rday", "_lday"), ["_by", "_lday"], "left")
         .select("_lk", F.coalesce("_m1", "_m2", "_m3").alias("_m"))
     )
     keys = left.select(F.col(left_key).alias("_lk"))
@@ -155,19 +162,23 @@ def transfer_funnel(clean_events: DataFrame, clean_txns: DataFrame) -> DataFrame
     trusted transfer sent. ``(step, step_name, users, conversion_from_previous,
     conversion_from_start)``.
 
-    Each step is one filtered scan, a join to the previous step's first time per user
-    (one row per user) and a grouped minimum, so no user's events are ever gathered.
+    The events of the flow are stored once, with the steps that each can stand for. Each step
+    then joins them to the previous step's first time per user (one row per user) and takes a
+    grouped minimum, so no user's events are ever gathered.
     """
-    ev = clean_events.withColumn("_path", page_path())
-    sources = [
-        ev.where(F.col("event_type") == "login").select("user_id", F.col("event_ts").alias("_ts")),
-        ev.where(F.col("_path") == TRANSFER_START_PAGE).select("user_id", F.col("event_ts").alias("_ts")),
-        ev.where(F.col("_path") == TRANSFER_CONFIRM_PAGE).select("user_id", F.col("event_ts").alias("_ts")),
-        ev.where(F.col("button_id") == TRANSFER_SUBMIT_BUTTON).select("user_id", F.col("event_ts").alias("_ts")),
-        clean_txns.where(F.col("status") == COMPLETED).select(
-            F.col("sender_user_id").alias("user_id"), F.col("created_at").alias("_ts")
-        ),
-    ]
+    path = page_path()
+    stands_for = {
+        "login": F.col("event_type") == "login",
+        "started": path == TRANSFER_START_PAGE,
+        "confirmed": path == TRANSFER_CONFIRM_PAGE,
+        "submitted": F.col("button_id") == TRANSFER_SUBMIT_BUTTON,
+    }
+    flags = [F.coalesce(rule, F.lit(False)).alias(step) for step, rule in stands_for.items()]
+    in_flow = clean_events.where(reduce(Column.__or__, stands_for.values()))
+    flow = materialize(in_flow.select("user_id", F.col("event_ts").alias("_ts"), *flags), "transfer-flow")
+    sources = [flow.where(step).select("user_id", "_ts") for step in stands_for]
+    sent = clean_txns.where(F.col("status") == COMPLETED)
+    sources.append(sent.select(F.col("sender_user_id").alias("user_id"), F.col("created_at").alias("_ts")))
     reached = []
     prev = None
     for src in sources:
