@@ -185,3 +185,12 @@ def test_strict_cast_and_key_checks(spark):
     with pytest.raises(quality.KeyViolationError):
         quality.check_foreign_key(txns, roles, users.distinct(), strict=True)
     assert [tuple(r) for r in quality.check_foreign_key(txns, roles, users.distinct()).collect()] == [("receiver", 7, 1)]
+
+
+def test_single_loads_store_their_counts(spark, sf001):
+    counts = duck(sf001).execute(ingest.BUILD_PAYMENTS_TABLES_SQL).fetchall()
+    for name, job in (("users", loads.load_users), ("transactions", loads.load_transactions), ("app_events", loads.load_app_events)):
+        out = tempfile.mkdtemp(prefix="ledgerlens-load-")
+        written = job(spark, sf001, out).count()
+        [row] = snapshots.read_published(spark, out, "load_counts").collect()
+        assert tuple(row) in counts and row["table_name"] == name and row["rows_written"] == written
