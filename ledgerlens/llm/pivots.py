@@ -8,7 +8,9 @@ the pivot exactly if ``weight(x) <= slack``. So two sets that are both similar t
 linked through it. In any other similar pair one set, x, is not, and then the pair has more than
 ``weight(y) / (100 + percent)`` changes in common. The sets meet on the rarest changes of y that
 such a number cannot do without. Changes that no other set made count as spent, which leaves
-many sets with no change to meet on.
+many sets with no change to meet on. All sets order their changes alike, from the rarest, so at
+the first change that two have in common, enough must follow in both; a pair is dropped at every
+other one where too few do.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ def pairs_by_changes(crowds: DataFrame, contents: DataFrame, percent: int) -> tu
         probes.join(far, ["pivot", "change"])
         .where("x.component <> y.component")
         .where("y.weight <= y.slack OR struct(y.weight, y.set_id) > struct(x.weight, x.set_id)")
-        .where(f"{100 + percent} * least(x.n_changes, y.n_changes) >= x.weight + y.weight - x.slack")
+        .where(f"{100 + percent} * (1 + least(x.n_changes - x.place, y.n_changes - y.place)) >= x.weight + y.weight - x.slack")
         .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
         .distinct()
     )
