@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text import utf8
+from ledgerlens.sources.tables import materialize
 
 
 def normalise(data: bytes) -> str:
@@ -145,7 +146,8 @@ def benchmark_passages(
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that contain a benchmark item.
 
-    Rows with the same doc_id go or stay together; rows without one stay.
+    Rows with the same doc_id go or stay together; rows without one stay. The ids found are
+    written first, so that Spark knows how few they are and need not shuffle the texts.
     """
-    found = benchmark_passages(documents, benchmark).select("doc_id").distinct()
+    found = materialize(benchmark_passages(documents, benchmark).select("doc_id").distinct(), "contaminated")
     return documents.join(found, "doc_id", "left_anti").select(documents.columns)
