@@ -19,7 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates, and all others."""
-    copies = jaccard.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    copies = materialize(jaccard.near_duplicates(docs).where("doc_id <> component_id").select("doc_id"), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
