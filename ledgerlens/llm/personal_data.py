@@ -27,7 +27,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[^\s\"'<>,;]*[0-9@][^\s\"'<>,;]*")
+# A run that holds a digit or an @. It is only tried where a run starts, and never twice.
+_TOKEN = re.compile(r"(?<![^\s\"'<>,;])[^\s\"'<>,;0-9@]*+[0-9@][^\s\"'<>,;]*+")
 _SECRET = re.compile(r"[0-9a-fA-F]{32,}|[A-Z]{4}[A-Z0-9]{16}")
 _MOST_TOKENS = 5
 
@@ -186,17 +187,20 @@ def find_spans(text: str | None, weights: np.ndarray) -> tuple[list, list]:
     return base, sorted(base + added, key=order)
 
 
-def personal_data(documents: DataFrame, most_training_texts: int = 500) -> DataFrame:
+def personal_data(documents: DataFrame, most_training_texts: int = 500, training_window: int = 4_000) -> DataFrame:
     """The personal data in every document.
 
     Takes ``doc_id`` and ``text``. Returns ``doc_id``, the number of spans that the patterns
     find of each kind (``n_email``, ``n_ip``, ``n_card``, ``n_phone``), the SHA-256 of their
     list, and ``spans``: all spans as ``kind:start:end``, in code points, joined by commas.
     NULL counts as empty. The model is fitted on up to ``most_training_texts`` documents
-    that hold a digit or an @, picked by hash; it reads at most 4,000 characters of each.
+    that hold a digit or an @, picked by hash; of longer texts it reads ``training_window``
+    characters, from a place that is also picked by hash.
     """
     sample = documents.where("text RLIKE '[0-9@]'").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_training_texts)
-    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi").select(F.substring("text", 1, 4000).alias("text"))
+    places = F.greatest(F.char_length("text") - training_window + 1, F.lit(1))
+    window = F.substring("text", F.pmod(F.hash("text"), places) + 1, F.lit(training_window))
+    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi").select(window.alias("text"))
     weights = fit_weights(sorted(row["text"] for row in rows.collect() if row["text"]))
     listed = lambda spans: ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 

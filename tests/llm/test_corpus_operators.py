@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -214,6 +215,17 @@ def test_personal_data_patterns(spark):
     assert "email:5:22" in row.spans and got[0].spans == ""
 
 
+def test_candidate_tokens_are_whole_runs_found_in_linear_time():
+    rng = random.Random(11)
+    for _ in range(3_000):
+        text = "".join(rng.choices("a1@ ,;<漢\n.", k=rng.randint(0, 30)))
+        runs = [m.span() for m in re.finditer(r"[^\s\"'<>,;]+", text) if re.search("[0-9@]", m[0])]
+        assert [m.span() for m in personal_data._TOKEN.finditer(text)] == runs
+    start = time.monotonic()
+    assert personal_data.candidates("漢字" * 500_000 + " 1") == [(1_000_001, 1_000_002)]
+    assert time.monotonic() - start < 10
+
+
 @pytest.mark.parametrize(
     "text, choices",
     [
