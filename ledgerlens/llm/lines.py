@@ -1,175 +1,229 @@
 """Keep one occurrence of every line, near copies of a line included.
 
-Each normalised line gets a 64-bit SimHash of its words, in which similar lines differ in
-few bits. The bits are cut into two more blocks than may differ, so that two blocks of
-similar lines agree in full; lines meet on those. An edit distance decides, and of each
-connected group the first occurrence stays.
+A line is cut into pieces that depend on its tokens alone: the tokens are dealt into groups
+by their hash, so that a changed token disturbs two groups at most. Lines meet on the groups
+they share, an edit distance decides, and of each connected group the first occurrence stays.
+A SimHash of the whole line is not used for this: in a line of ten words, one changed letter
+flips more bits than blocks of bits can forgive.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.decontamination import edit_distance
 from ledgerlens.llm.signatures import only_shared
-from ledgerlens.llm.text import lower_words, utf8
+from ledgerlens.llm.text import lower_words, mix, utf8
 from ledgerlens.sources.tables import materialize
 
-# Lines that differ in up to three bits always meet, and more distant ones often do; those
-# within ten bits are compared in full.
-SURE_BITS, MOST_BITS = 3, 10
-_BLOCKS = SURE_BITS + 2
+# Lines of fewer words are compared by characters, as are those of languages without spaces.
+FEWEST_WORDS = 4
+# Up to SHORT tokens, lines meet on all tokens but one; up to MEDIUM on two groups of tokens,
+# beyond on one. The token count at a border belongs to both sides, so an added token is no barrier.
+SHORT, MEDIUM = 17, 41
+GROUPS = 5
 
 
-def simhashes(lines: list[list[bytes]]) -> np.ndarray:
-    """The SimHash of each line, given as its words; no line may be empty."""
-    words = [word for line in lines for word in line]
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    bits = np.unpackbits(hashed.view(np.uint8).reshape(-1, 8), axis=1)
-    starts = np.cumsum([0, *map(len, lines[:-1])])
-    votes = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-    sizes = np.array([len(line) for line in lines])[:, None]
-    return np.packbits(2 * votes > sizes, axis=1).view(np.int64).ravel()
+def _tokens(words: list[bytes]) -> np.ndarray:
+    if len(words) >= FEWEST_WORDS:
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    characters = b" ".join(words).decode("utf-8", "replace").encode("utf-32-le")
+    return mix(np.frombuffer(characters, np.uint32).astype(np.uint64) + np.uint64(1 << 40))
+
+
+def piece_keys(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys on which similar lines meet, and for each the number of its line.
+
+    Each line is given as its words, of which it has at least one.
+    """
+    tokens = [_tokens(words) for words in lines]
+    sizes = np.array([len(t) for t in tokens])
+    starts = np.cumsum(sizes) - sizes
+    hashed = np.concatenate(tokens)
+    spread = mix(hashed)
+    group = (hashed >> np.uint64(40)) % np.uint64(GROUPS)
+    sums = np.stack([np.add.reduceat(np.where(group == g, spread, np.uint64(0)), starts) for g in range(GROUPS)])
+    total = sums.sum(axis=0, dtype=np.uint64)
+
+    numbers = np.arange(len(lines))
+    owner = np.repeat(numbers, sizes)
+    short = (sizes <= SHORT)[owner]
+    keys = [total[owner[short]] - spread[short], total[sizes <= SHORT]]
+    owners = [owner[short], numbers[sizes <= SHORT]]
+    medium, long = (sizes >= SHORT) & (sizes <= MEDIUM), sizes >= MEDIUM
+    chosen = [(medium, pair) for pair in combinations(range(GROUPS), 2)] + [(long, (g,)) for g in range(GROUPS)]
+    for salt, (which, groups) in enumerate(chosen, 1):
+        value = sums[list(groups)][:, which].sum(axis=0, dtype=np.uint64)
+        keys.append(np.where(value, mix(value + np.uint64(salt)), 0))
+        owners.append(numbers[which])
+    found, owner = np.concatenate(keys), np.concatenate(owners)
+    return found[found != 0], owner[found != 0]
+
+
+def _joined(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """The small batches of single texts as one."""
+    return pa.Table.from_batches(parts).combine_chunks().to_batches() if parts else []
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "text_id", "line_no", "set_id", "simhash"]
+    """Every line that has a word; the keys stand with the first of equal lines in a batch."""
+    names = ["doc_id", "text_id", "line_no", "set_id", "keys"]
     for batch in batches:
-        docs, texts, places, ids, hashes = [], [], [], [], []
+        seen, parts = set(), []
         for doc_id, text_id, text in zip(*batch.columns):
-            data = text.as_py()
-            found = [(i, words) for i, line in enumerate(data.split(b"\n")) if (words := lower_words(line))]
-            if found:
-                docs += [doc_id.as_py()] * len(found)
-                texts += [text_id.as_py()] * len(found)
-                places += [i for i, _ in found]
-                ids += [xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63 for _, words in found]
-                hashes.append(simhashes([words for _, words in found]))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(docs, batch.schema.field(0).type), pa.array(texts, pa.int64()), pa.array(places, pa.int32()),
-                pa.array(ids, pa.int64()), pa.array(np.concatenate(hashes) if hashes else [], pa.int64()),
-            ],
-            names,
-        )
+            found = [(i, words) for i, line in enumerate(text.as_py().split(b"\n")) if (words := lower_words(line))]
+            if not found:
+                continue
+            ids = [xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63 for _, words in found]
+            new = {}
+            for place, set_id in enumerate(ids):
+                if set_id not in seen:
+                    seen.add(set_id)
+                    new[place] = found[place][1]
+            counts = np.zeros(len(found) + 1, np.int32)
+            keys = np.empty(0, np.int64)
+            if new:
+                keys, owner = piece_keys(list(new.values()))
+                order = np.argsort(owner, kind="stable")
+                keys = keys[order].view(np.int64)
+                counts[np.array(list(new)) + 1] = np.bincount(owner, minlength=len(new))
+            parts.append(pa.RecordBatch.from_arrays(
+                [
+                    pa.array([doc_id.as_py()] * len(found), batch.schema.field(0).type),
+                    pa.array([text_id.as_py()] * len(found), pa.int64()),
+                    pa.array([i for i, _ in found], pa.int32()),
+                    pa.array(ids, pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(keys)),
+                ],
+                names,
+            ))
+        yield from _joined(parts)
+
+
+def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = []
+        for text, places in zip(*batch.columns):
+            lines = text.as_py().split(b"\n")
+            wanted = places.as_py()
+            parts.append(pa.RecordBatch.from_arrays(
+                [
+                    pa.array([place["set_id"] for place in wanted], pa.int64()),
+                    pa.array([b" ".join(lower_words(lines[place["line_no"]])).decode("utf-8", "replace") for place in wanted], pa.string()),
+                ],
+                ["set_id", "line"],
+            ))
+        yield from _joined(parts)
+
+
+def _line_texts(sets: DataFrame, placed: DataFrame, documents: DataFrame) -> DataFrame:
+    """The normalised text of each of the lines ``sets``, read where it first turned up."""
+    places = placed.where(F.size("keys") > 0).join(sets, "set_id", "left_semi").select("set_id", "text_id", "line_no")
+    by_text = materialize(
+        places.dropDuplicates(["set_id"]).groupBy("text_id").agg(F.collect_list(F.struct("line_no", "set_id")).alias("places")),
+        "line-places",
+    )
+    texts = documents.select(F.xxhash64("text").alias("text_id"), utf8(F.col("text")).alias("text"))
+    found = texts.join(by_text, "text_id").select("text", "places").mapInArrow(_wanted_lines, "set_id long, line string")
+    return materialize(found.dropDuplicates(["set_id"]), "line-texts")
 
 
-def _block_pairs(simhash: Column) -> Column:
-    """One key for every pair of blocks: which two, and their bits."""
-    cuts = [64 * i // _BLOCKS for i in range(_BLOCKS + 1)]
-    blocks = [((1 << end) - (1 << start)) for start, end in zip(cuts, cuts[1:])]
-    masks = [a | b for a, b in combinations(blocks, 2)]
-    signed = [mask - 2**64 if mask >> 63 else mask for mask in masks]
-    return F.array(*[F.xxhash64(F.lit(i), simhash.bitwiseAND(F.lit(mask))) for i, mask in enumerate(signed)])
-
-
-def _similar(pairs: DataFrame, distinct: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of lines whose edit distance is small enough for their length."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(distinct, "set_id")
-    line = F.get(F.split("text", "\n"), F.col("first.line_no"))
-    lines = materialize(
-        wanted.select("set_id", "first", F.col("first.doc_id").alias("doc_id"))
-        .join(documents.select("doc_id", "text"), "doc_id")
-        .where(F.xxhash64("text") == F.col("first.text_id"))
-        .select("set_id", F.lower(F.trim(F.regexp_replace(line, r"[ \t-\r]+", " "))).alias("line"))
-        .dropDuplicates(["set_id"]),
-        "line-texts",
-    )
-    left, right = (lines.select(F.col("set_id").alias(end), F.col("line").alias(f"line_{end}")) for end in "ab")
+def similar(a: str, b: str, percent: int) -> bool:
+    """Whether the edit distance is at most ``100 - percent`` percent of the longer line."""
+    longest = max(len(a), len(b))
+    if 100 * abs(len(a) - len(b)) > (100 - percent) * longest:
+        return False
+    start = len(commonprefix([a, b]))
+    a, b = a[start:], b[start:]
+    end = len(commonprefix([a[::-1], b[::-1]]))
+    return 100 * edit_distance(a[: len(a) - end], b[: len(b) - end]) <= (100 - percent) * longest
+
+
+def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``(a, b)`` that are similar."""
+    left, right = (texts.select(F.col("set_id").alias(end), F.col("line").alias(f"line_{end}")) for end in "ab")
 
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(
-            [
-                100 * abs(len(x) - len(y)) <= (100 - percent) * (longest := max(len(x), len(y)))
-                and 100 * edit_distance(x, y) <= (100 - percent) * longest
-                for x, y in zip(a, b)
-            ],
-            dtype=bool,
-        )
+        return pd.Series([similar(x, y, percent) for x, y in zip(a, b)], dtype=bool)
+
+    return materialize(pairs.join(left, "a").join(right, "b").where(alike("line_a", "line_b")).select("a", "b"), "line-links")
+
+
+@F.pandas_udf(StringType())
+def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
+    def keep(lines: str, places) -> str:
+        gone = set(places)
+        return "\n".join(line for i, line in enumerate(lines.split("\n")) if i not in gone)
 
-    return pairs.join(left, "a").join(right, "b").where(alike("line_a", "line_b")).select("a", "b")
+    return pd.Series([t if d is None else keep(t, d) for t, d in zip(text, dropped)], dtype=object)
 
 
 def without_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Every document with only the first occurrence of each group of similar lines.
 
-    Takes ``doc_id`` and ``text``. Lines are compared in lower case with single spaces. Two
-    are similar if their SimHashes agree in two of five blocks and differ in at most ten
-    bits, which is certain up to three, and their edit similarity is at least ``percent`` percent. Among lines with equal blocks, each is compared with
-    the first one, then the groups so found with the last one; so a line with very many
-    near copies costs no pairs, and two lines whose only link is to each other inside such
-    a crowd may both stay. The first occurrence is that of the smallest doc_id,
-    then the earliest in the text. Returns ``doc_id``, ``n_lines``, ``n_dropped`` and the
-    remaining ``text``. Blank lines stay; NULL stays NULL. Rows with the same id and text
-    are one document and change alike; a row without id is compared as if its id came first.
+    Takes ``doc_id`` and ``text``. Lines are compared in lower case (A-Z) with single spaces.
+    Two are linked if they share a piece and their edit similarity is at least ``percent``
+    percent. Lines with one changed, added or missing word always share a piece, and so do
+    lines of up to three words with one such character; lines with more changes share one
+    the more likely the longer they are. All lines that share a piece are compared with one
+    of them, and those unlike it with all others, so that no link is lost and a line with
+    very many near copies costs few pairs.
+
+    The first occurrence is that of the smallest doc_id, then the earliest in the text; a
+    row without id counts as if its id came first. Returns ``doc_id``, ``n_lines``,
+    ``n_dropped`` and the remaining ``text``. Blank lines stay; NULL stays NULL. Rows with
+    the same id and text are one document and change alike.
     """
     texts = documents.select("doc_id", F.xxhash64("text"), utf8(F.col("text")).alias("text"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     placed = materialize(
-        texts.mapInArrow(_lines, f"doc_id {kind}, text_id long, line_no int, set_id long, simhash long"), "lines"
-    )
-    first = F.min(F.struct("doc_id", "text_id", "line_no")).alias("first")
-    distinct = materialize(placed.groupBy("set_id").agg(first, F.max("simhash").alias("simhash")), "distinct-lines")
-    keys = distinct.select(F.explode(_block_pairs(F.col("simhash"))).alias("signature"), "set_id")
-    rows = materialize(only_shared(keys), "line-keys")
-    rows = materialize(rows.join(distinct.select("set_id", "simhash"), "set_id"), "line-keys")
-
-    near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other_simhash"))) <= MOST_BITS
-    hubs = rows.groupBy("signature").agg(F.min(F.struct("set_id", "simhash")).alias("hub"))
-    to_hub = (
-        rows.join(hubs.select("signature", F.col("hub.set_id").alias("b"), F.col("hub.simhash").alias("other_simhash")), "signature")
-        .where(near & (F.col("set_id") != F.col("b"))).select(F.col("set_id").alias("a"), "b").distinct()
-    )
-    links = materialize(_similar(materialize(to_hub, "line-pairs"), distinct, documents, percent), "line-links")
-
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
-    grouped = materialize(
-        rows.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "line-keys"
+        texts.mapInArrow(_lines, f"doc_id {kind}, text_id long, line_no int, set_id long, keys array<long>"), "lines"
     )
-    mixed = grouped.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    grouped = materialize(grouped.join(mixed.select("signature"), "signature", "left_semi"), "line-keys")
-    firsts = grouped.groupBy("signature", "component").agg(F.min(F.struct("set_id", "simhash")).alias("item"))
-    last = firsts.groupBy("signature").agg(F.max("item").alias("hub"))
+    shared = materialize(only_shared(placed.select(F.explode("keys").alias("signature"), "set_id")), "line-keys")
+    lines = _line_texts(shared.select("set_id").distinct(), placed, documents)
+
+    hubs = shared.groupBy("signature").agg(F.min("set_id").alias("hub"))
+    spokes = materialize(shared.join(hubs, "signature").where("set_id <> hub"), "line-keys")
+    links = _links(spokes.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), lines, percent)
+    linked = links.select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.lit(True).alias("linked"))
+    spokes = spokes.join(linked, ["set_id", "hub"], "left").select("signature", "set_id", F.coalesce("linked", F.lit(False)).alias("linked"))
+    others = spokes.select("signature", F.col("set_id").alias("b"), F.col("linked").alias("b_linked"))
     across = (
-        firsts.select("signature", "item.*")
-        .join(last.select("signature", F.col("hub.set_id").alias("b"), F.col("hub.simhash").alias("other_simhash")), "signature")
-        .where(near & (F.col("set_id") != F.col("b")))
+        spokes.where("NOT linked").join(others, "signature").where("b_linked OR set_id < b")
         .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct()
     )
-    across = materialize(across.join(to_hub.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "line-pairs")
-    links = links.union(_similar(across, distinct, documents, percent))
+    links = links.union(_links(across, lines, percent))
 
     groups = connected_components(links).withColumnRenamed("node", "set_id")
-    joined = materialize(
-        distinct.join(groups, "set_id", "left").select("set_id", "first", F.coalesce("component", "set_id").alias("component")),
-        "line-groups",
+    place = F.struct("doc_id", "text_id", "line_no")
+    grouped = placed.join(groups, "set_id", "left").select(F.coalesce("component", "set_id").alias("component"), place.alias("place"))
+    firsts = materialize(
+        grouped.groupBy("component").agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"), "line-groups"
     )
-    firsts = joined.groupBy("component").agg(F.min("first").alias("kept"))
-    kept = materialize(joined.join(firsts, "component").select("set_id", "kept"), "line-groups")
-    repeated = ~F.struct("doc_id", "text_id", "line_no").eqNullSafe(F.col("kept"))
-    dropped = (
-        placed.join(kept, "set_id").where(repeated)
-        .groupBy("doc_id", "text_id").agg(F.collect_set("line_no").alias("dropped"))
+    dropped = materialize(
+        grouped.join(firsts, "component").where(~F.col("place").eqNullSafe(F.col("kept")))
+        .groupBy(F.col("place.doc_id").alias("id"), "place.text_id").agg(F.collect_set("place.line_no").alias("dropped")),
+        "dropped-lines",
     )
-    drop = F.coalesce("dropped", F.array().cast("array<int>"))
-    remaining = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(drop, i))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_id") == F.xxhash64("text"))
     return (
-        documents.select("doc_id", "text")
-        .join(dropped.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")) & (dropped["text_id"] == F.xxhash64("text")), "left")
+        documents.select("doc_id", "text").join(dropped, same, "left")
         .select(
             "doc_id",
             F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
-            F.size(drop).alias("n_dropped"),
-            F.array_join(remaining, "\n").alias("text"),
+            F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"),
+            _without("text", "dropped").alias("text"),
         )
     )
