@@ -10,7 +10,7 @@ flips more bits than blocks of bits can forgive.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 from os.path import commonprefix
 
 import numpy as np
@@ -34,12 +34,12 @@ FEWEST_WORDS = 4
 SHORT, MEDIUM = 17, 41
 GROUPS = 5
 
+_CHUNK_BYTES = 1 << 20  # texts whose lines are hashed together
 
-def _tokens(words: list[bytes]) -> np.ndarray:
-    if len(words) >= FEWEST_WORDS:
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    characters = b" ".join(words).decode("utf-8", "replace").encode("utf-32-le")
-    return mix(np.frombuffer(characters, np.uint32).astype(np.uint64) + np.uint64(1 << 40))
+
+def _characters(words: list[bytes]) -> np.ndarray:
+    codes = np.frombuffer(b" ".join(words).decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    return mix(codes.astype(np.uint64) + np.uint64(1 << 40))
 
 
 def piece_keys(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,20 +47,22 @@ def piece_keys(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
     Each line is given as its words, of which it has at least one.
     """
-    tokens = [_tokens(words) for words in lines]
-    sizes = np.array([len(t) for t in tokens])
+    by_word = [i for i, words in enumerate(lines) if len(words) >= FEWEST_WORDS]
+    by_character = [i for i, words in enumerate(lines) if len(words) < FEWEST_WORDS]
+    characters = [_characters(lines[i]) for i in by_character]
+    sizes = np.array([len(lines[i]) for i in by_word] + [len(codes) for codes in characters])
     starts = np.cumsum(sizes) - sizes
-    hashed = np.concatenate(tokens)
+    words = chain.from_iterable(lines[i] for i in by_word)
+    hashed = np.concatenate([np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64), *characters])
     spread = mix(hashed)
     group = (hashed >> np.uint64(40)) % np.uint64(GROUPS)
     sums = np.stack([np.add.reduceat(np.where(group == g, spread, np.uint64(0)), starts) for g in range(GROUPS)])
     total = sums.sum(axis=0, dtype=np.uint64)
 
-    numbers = np.arange(len(lines))
-    owner = np.repeat(numbers, sizes)
-    short = (sizes <= SHORT)[owner]
-    keys = [total[owner[short]] - spread[short], total[sizes <= SHORT]]
-    owners = [owner[short], numbers[sizes <= SHORT]]
+    numbers = np.array(by_word + by_character)
+    is_short = sizes <= SHORT
+    keys = [np.repeat(total[is_short], sizes[is_short]) - spread[np.repeat(is_short, sizes)], total[is_short]]
+    owners = [np.repeat(numbers[is_short], sizes[is_short]), numbers[is_short]]
     medium, long = (sizes >= SHORT) & (sizes <= MEDIUM), sizes >= MEDIUM
     chosen = [(medium, pair) for pair in combinations(range(GROUPS), 2)] + [(long, (g,)) for g in range(GROUPS)]
     for salt, (which, groups) in enumerate(chosen, 1):
@@ -71,44 +73,37 @@ def piece_keys(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return found[found != 0], owner[found != 0]
 
 
-def _joined(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    """The small batches of single texts as one."""
-    return pa.Table.from_batches(parts).combine_chunks().to_batches() if parts else []
-
-
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line that has a word; the keys stand with the first of equal lines in a batch."""
-    names = ["doc_id", "text_id", "line_no", "set_id", "keys"]
     for batch in batches:
-        seen, parts = set(), []
+        seen, rows, fresh, size = set(), [], {}, 0
         for doc_id, text_id, text in zip(*batch.columns):
-            found = [(i, words) for i, line in enumerate(text.as_py().split(b"\n")) if (words := lower_words(line))]
-            if not found:
-                continue
-            ids = [xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63 for _, words in found]
-            new = {}
-            for place, set_id in enumerate(ids):
-                if set_id not in seen:
-                    seen.add(set_id)
-                    new[place] = found[place][1]
-            counts = np.zeros(len(found) + 1, np.int32)
-            keys = np.empty(0, np.int64)
-            if new:
-                keys, owner = piece_keys(list(new.values()))
-                order = np.argsort(owner, kind="stable")
-                keys = keys[order].view(np.int64)
-                counts[np.array(list(new)) + 1] = np.bincount(owner, minlength=len(new))
-            parts.append(pa.RecordBatch.from_arrays(
-                [
-                    pa.array([doc_id.as_py()] * len(found), batch.schema.field(0).type),
-                    pa.array([text_id.as_py()] * len(found), pa.int64()),
-                    pa.array([i for i, _ in found], pa.int32()),
-                    pa.array(ids, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(keys)),
-                ],
-                names,
-            ))
-        yield from _joined(parts)
+            data, doc_id, text_id = text.as_py(), doc_id.as_py(), text_id.as_py()
+            for line_no, line in enumerate(data.split(b"\n")):
+                if words := lower_words(line):
+                    set_id = xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63
+                    if set_id not in seen:
+                        seen.add(set_id)
+                        fresh[len(rows)] = words
+                    rows.append((doc_id, text_id, line_no, set_id))
+            size += len(data)
+            if size > _CHUNK_BYTES:
+                yield from _line_rows(rows, fresh, batch.schema.field(0).type)
+                rows, fresh, size = [], {}, 0
+        yield from _line_rows(rows, fresh, batch.schema.field(0).type)
+
+
+def _line_rows(rows: list[tuple], fresh: dict[int, list[bytes]], id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+    if not rows:
+        return
+    ends, keys = np.zeros(len(rows) + 1, np.int32), np.empty(0, np.int64)
+    if fresh:
+        found, owner = piece_keys(list(fresh.values()))
+        keys = found[np.argsort(owner, kind="stable")].view(np.int64)
+        ends[np.array(list(fresh)) + 1] = np.bincount(owner, minlength=len(fresh))
+    columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), [id_type, pa.int64(), pa.int32(), pa.int64()])]
+    lists = pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), pa.array(keys))
+    yield pa.RecordBatch.from_arrays([*columns, lists], ["doc_id", "text_id", "line_no", "set_id", "keys"])
 
 
 def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +119,8 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ],
                 ["set_id", "line"],
             ))
-        yield from _joined(parts)
+        if parts:
+            yield from pa.Table.from_batches(parts).combine_chunks().to_batches()
 
 
 def _line_texts(sets: DataFrame, placed: DataFrame, documents: DataFrame) -> DataFrame:
