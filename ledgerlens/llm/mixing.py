@@ -9,6 +9,7 @@ seeded hash.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,17 +41,18 @@ def targets(sizes: list[int], total: float, weights=WEIGHTS, most_passes: int =
     return result
 
 
-def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
+def fit_budget(counts: dict[int, int], budget: int, stretch: int = 1 << 20) -> dict[int, int]:
     """How many documents of each length to take for a sum of ``budget`` words or just under.
 
-    ``counts`` holds the number of documents by length. While over twice the longest length
-    is open, a proportional share of each length is taken, then documents from the longest
-    down. The knapsack over the last stretch keeps one bit per reachable sum.
+    ``counts`` holds the number of documents by length. While over ``stretch`` words (at
+    least twice the longest length) are open, a proportional share of each length is taken,
+    then documents from the longest down. The knapsack over the last stretch finds the best
+    sum that the documents left can reach; budgets up to ``stretch`` are all its own.
     """
     total = sum(length * count for length, count in counts.items())
     if not total or budget <= 0:
         return {}
-    stretch = 2 * max(counts)
+    stretch = max(stretch, 2 * max(counts))
     taken = {length: count * max(0, budget - stretch) // total for length, count in counts.items()}
     left = budget - sum(length * count for length, count in taken.items())
     spare = {length: counts[length] - taken[length] for length in sorted(counts, reverse=True)}
@@ -60,22 +62,24 @@ def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
         spare[length] -= more
         left -= more * length
 
-    window = (1 << (left + 1)) - 1
-    reachable, steps = 1, []
+    # For each sum, the first bundle of equal documents that reached it; -1 where none has.
+    left = min(left, sum(length * free for length, free in spare.items()))
+    reached = np.full(left + 1, -1, np.int32)
+    reached[0] = 0
+    bundles = []
     for length, free in spare.items():
         free, size = min(free, left // length), 1
-        while free and not reachable >> left & 1:
+        while free and reached[left] < 0:
             size = min(size, free)
-            grown = (reachable | reachable << length * size) & window
-            steps.append((length, size, reachable))
-            reachable, free, size = grown, free - size, size * 2
-        if reachable >> left & 1:
-            break
-    at = reachable.bit_length() - 1
-    for length, size, before in reversed(steps):
-        if not before >> at & 1:
-            taken[length] += size
-            at -= length * size
+            bundles.append((length, size))
+            after = reached[length * size :]
+            after[(after < 0) & (reached[: len(after)] >= 0)] = len(bundles)
+            free, size = free - size, size * 2
+    at = int(np.flatnonzero(reached >= 0)[-1])
+    while at:
+        length, size = bundles[reached[at] - 1]
+        taken[length] += size
+        at -= length * size
     return {length: count for length, count in taken.items() if count}
 
 
