@@ -9,7 +9,7 @@ from ledgerlens.llm import (
     additive, decontamination, jaccard, language, licences, lines, mixing, personal_data as personal, quality, search, sharding,
     toxicity as toxic,
 )
-from ledgerlens.sources.tables import read_table, run_folder
+from ledgerlens.sources.tables import default_output, read_table
 
 SHARDS = 40
 TOXICITY_CHAIN = ["low_quality", "toxic"]
@@ -32,9 +32,12 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's shard and place, for training jobs that read shards in parallel."""
+    """Every document's shard and place, for training jobs that read shards in parallel.
+
+    The slot map is kept for each folder, so a later run moves few documents.
+    """
     documents = read_table(spark, folder, "documents")
-    return sharding.assign_shards(documents, SHARDS, run_folder(spark, "slot-map")).select(
+    return sharding.assign_shards(documents, SHARDS, default_output(spark, folder, "slot-map")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
     )
