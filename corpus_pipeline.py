@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm import decontamination, jaccard, mixing, queries, sharding, toxicity
-from ledgerlens.sources.tables import materialize, read_table, run_folder
+from ledgerlens.sources.tables import default_output, materialize, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shard and place of every row of the mix."""
-    return sharding.assign_shards(docs, queries.SHARDS, run_folder(spark, "slot-map"))
+    """Shard and place of every row of the mix; the slot map is kept for each folder."""
+    return sharding.assign_shards(docs, queries.SHARDS, default_output(spark, sf_dir, "mixed-slot-map"))
 
 
 STAGES = [
