@@ -63,6 +63,26 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, crowd):
     assert len(set(group)) < len(texts) - 12
 
 
+def test_unrelated_texts_do_not_meet_on_what_they_lack(spark, monkeypatch):
+    rng = random.Random(8)
+    crowds = []
+
+    def record(crowd, *others):
+        crowds.append(crowd.count())
+        return pairs_by_changes(crowd, *others)
+
+    monkeypatch.setattr(jaccard, "pairs_by_changes", record)
+    monkeypatch.setattr(jaccard, "_CROWD", 1)
+    texts = []
+    for _ in range(8):
+        base = prose(rng, 380).split()
+        for k in range(12):
+            texts.append(" ".join([*base[: 30 * k], "changed" + str(rng.random()), *base[30 * k + 1 :]]))
+    got = by_id(jaccard.near_duplicates(documents(spark, texts)))
+    assert [got[i].component_id for i in range(len(texts))] == [i - i % 12 for i in range(len(texts))]
+    assert crowds == [0]
+
+
 def test_crowd_pairs_match_all_pairs(spark):
     rng = random.Random(6)
     pivot = set(range(60))
