@@ -14,7 +14,6 @@ from ledgerlens.llm import quality
 @pytest.mark.parametrize("frequent", [1 / 500_000, 0.01, 1.0])
 def test_scores_match_a_plain_count(spark, monkeypatch, frequent):
     monkeypatch.setattr(quality, "_FREQUENT", frequent)
-    monkeypatch.setattr(quality, "_COMMON", 0.02)
     rng = random.Random(1)
     write = lambda letters, n: " ".join("".join(rng.choices(letters, k=2)) for _ in range(n))
     texts = [write("abcd" if i % 3 else "cdxy", rng.randint(8, 60)) for i in range(60)] + [None, "", " \n", "one", "ab " * 3000]
@@ -25,12 +24,10 @@ def test_scores_match_a_plain_count(spark, monkeypatch, frequent):
     trusted = spark.createDataFrame([(i,) for i in good], "doc_id long")
 
     heard = Counter(word for _, text, *_ in rows for word in (text or "").split())
-    common = {word for word, n in heard.items() if n > 0.02 * heard.total()}
-    assert 1 < len(common) < len(heard)
 
     def ngrams(text):
         words = (text or "").split()
-        return words + [pair for pair in zip(words, words[1:]) if common.issuperset(pair)]
+        return words + list(zip(words, words[1:]))
 
     corpus, target = Counter(), Counter()
     for doc_id, text, *_ in rows:
