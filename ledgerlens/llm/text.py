@@ -18,6 +18,10 @@ WHITESPACE = r"[ \t-\r]+"
 _LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(31)
+_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# Words are hashed in pieces of eight bytes, longer ones than this many bytes one by one.
+_LONG = 32
+_FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
 def words(text: Column) -> Column:
@@ -50,19 +54,38 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _SHIFT)
 
 
+def word_hashes(data: bytes) -> np.ndarray:
+    """Hashes of the words of :func:`lower_words` in order, all computed together."""
+    data = b" " + data.translate(_LOWER) + b" " * 8
+    blank = _BLANK[np.frombuffer(data, np.uint8)]
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    # The eight bytes from every place on, as one number.
+    pieces = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashed = mix(mix(lengths.astype(np.uint64)) + (pieces[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]))
+    longest = int(lengths.max(initial=0))
+    for done in range(8, min(longest, _LONG), 8):
+        more = np.flatnonzero(lengths > done)
+        piece = pieces[starts[more] + done] & _FIRST_BYTES[np.minimum(lengths[more] - done, 8)]
+        hashed[more] = mix(hashed[more] + piece)
+    for k in np.flatnonzero(lengths > _LONG) if longest > _LONG else []:
+        hashed[k] = xxhash.xxh3_64_intdigest(data[starts[k] : starts[k] + lengths[k]])
+    return hashed
+
+
 def shingle_hashes(data: bytes, width: int = 5) -> np.ndarray:
     """Sorted distinct hashes of the text's word shingles.
 
     A text with fewer words than ``width`` has its whole word sequence as the only
     shingle; a text without words has none.
     """
-    found = lower_words(data)
-    if not found:
-        return np.empty(0, np.uint64)
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+    hashed = word_hashes(data)
+    if not len(hashed):
+        return hashed
     span = min(width, len(hashed))
     windows = len(hashed) - span + 1
     result = np.full(windows, span, np.uint64)
     for k in range(span):
         result = mix(result + hashed[k : k + windows])
-    return np.unique(result)
+    result.sort()
+    return result[np.concatenate([[True], result[1:] != result[:-1]])]

@@ -10,11 +10,13 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, jaccard, language, licences, lines, mixing, personal_data, quality, sharding, toxicity
 from ledgerlens.llm.pivots import pairs_by_changes
+from ledgerlens.llm.text import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, words string, component string"
 ODD = [None, "", "  \n\t", "word", "a b\n\na b", "é ß 漢字", "x" * 20_000]
@@ -83,6 +85,46 @@ def test_unrelated_texts_do_not_meet_on_what_they_lack(spark, monkeypatch):
     assert crowds == [0]
 
 
+def test_only_texts_with_possible_partners_are_signed(spark, monkeypatch):
+    signed = []
+    sign = jaccard.shared_signatures
+
+    def record(sets, *args):
+        signed.append(sets.count())
+        return sign(sets, *args)
+
+    monkeypatch.setattr(jaccard, "shared_signatures", record)
+    passage = " ".join(f"common{k}" for k in range(15))
+    texts = [" ".join(f"w{i}x{k}" for k in range(100)) + " " + passage for i in range(30)]
+    texts.append(texts[0].replace("w0x50 ", "other "))
+    got = by_id(jaccard.near_duplicates(documents(spark, texts)))
+    assert {i: row.component_id for i, row in got.items()} == {i: i % 30 for i in range(31)}
+    assert signed == [2]
+
+
+def test_similar_sets_share_enough_of_their_beginnings():
+    rng = np.random.default_rng(5)
+    for percent in (50, 80, 95):
+        for _ in range(400):
+            common = int(rng.integers(1, 300))
+            others = int(rng.integers(0, common * (100 - percent) // percent + 1))
+            values = np.unique(rng.integers(0, 2**63, common + others, dtype=np.uint64))
+            rng.shuffle(values)
+            cut = common + int(rng.integers(0, others + 1))
+            a, b = np.sort(values[:cut]), np.sort(np.concatenate([values[:common], values[cut:]]))
+            shared = len(np.intersect1d(jaccard.beginning(a, percent), jaccard.beginning(b, percent)))
+            assert shared >= max(jaccard.shared_at_least(len(a), percent), jaccard.shared_at_least(len(b), percent))
+
+
+def test_word_hashes_tell_words_apart():
+    lengths = [1, 7, 8, 9, 16, 17, 31, 32, 33, 64, 65]
+    found = [b"a" * n for n in lengths] + [b"a" * (n - 1) + b"b" for n in lengths] + [b"\x00", b"\x00\x00", "é".encode()]
+    apart = word_hashes(b"\t ".join(found) + b"\n").tolist()
+    assert len(set(apart)) == len(found)
+    assert word_hashes(b"  " + b" ".join(reversed(found)).upper()).tolist() == apart[::-1]
+    assert not len(word_hashes(b"")) and not len(word_hashes(b" \n"))
+
+
 def test_crowd_pairs_match_all_pairs(spark):
     rng = random.Random(6)
     pivot = set(range(60))
