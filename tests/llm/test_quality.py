@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -48,3 +49,14 @@ def test_no_trusted_text_scores_zero(spark):
     documents = spark.createDataFrame([(1, "a b c d e f g h i j k"), (2, None)], "doc_id long, text string")
     got = {row.doc_id: row for row in quality.quality_rules(documents, documents.select("doc_id").where("false")).collect()}
     assert (got[1].score, got[1].kept, got[2].score, got[2].kept) == (0, True, 0, False)
+
+
+def test_shuffled_ngrams_do_not_stay_on_disk(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    shuffled = lambda: {file: file.stat().st_size for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
+    rng = random.Random(2)
+    texts = [" ".join(str(rng.randrange(10_000)) for _ in range(500)) for _ in range(200)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = shuffled()
+    quality.quality_rules(documents, documents.select("doc_id"))
+    assert sum(size for file, size in shuffled().items() if file not in before) < 100_000
