@@ -7,6 +7,8 @@ and carriage return. Both forms split alike.
 from __future__ import annotations
 
 import string
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import xxhash
@@ -25,8 +27,15 @@ _FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
 def words(text: Column) -> Column:
-    """The words of a text in order; none for NULL."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITESPACE), "")
+    """The words of a text in order; none for NULL.
+
+    Most texts have no other white space than spaces and line feeds. They are split at single
+    spaces, which takes far less time than a pattern.
+    """
+    text = F.coalesce(text, F.lit(""))
+    other = reduce(or_, (F.contains(text, F.lit(space)) for space in "\t\v\f\r"))
+    plain = F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
+    return F.array_remove(F.when(other, F.split(text, WHITESPACE)).otherwise(plain), "")
 
 
 def word_count(text: Column) -> Column:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import quality
+from ledgerlens.llm.text import words
 
 
 @pytest.mark.parametrize("frequent", [1 / 500_000, 0.01, 1.0])
@@ -60,3 +63,14 @@ def test_shuffled_ngrams_do_not_stay_on_disk(spark):
     before = shuffled()
     quality.quality_rules(documents, documents.select("doc_id"))
     assert sum(size for file, size in shuffled().items() if file not in before) < 100_000
+
+
+def test_ngrams_are_hashed_in_compiled_code(spark):
+    documents = spark.createDataFrame([("a b c",)], "text string")
+    assert "lambda" not in quality._ngrams(documents)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_words_are_split_at_all_white_space(spark):
+    texts = ["", " ", "\n", "a", "a b\nc", " a  b\n\n c ", *(f"a{space}b {space}c\nd{space}" for space in "\t\v\f\r"), "a\u00a0b\u2028c d"]
+    got = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", words(F.col("text"))).collect()
+    assert dict(map(tuple, got)) == {i: re.findall(r"[^ \t-\r]+", text) for i, text in enumerate(texts)}
