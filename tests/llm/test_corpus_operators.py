@@ -329,3 +329,12 @@ def test_empty_tables(spark):
     assert lines.without_repeated_lines(none).isEmpty()
     assert language.identify_languages(none, F.lit(False)).isEmpty()
     assert personal_data.personal_data(none).isEmpty()
+
+
+def test_near_duplicates_take_few_texts_at_a_time(spark, monkeypatch):
+    key, rows, write = "spark.sql.execution.arrow.maxRecordsPerBatch", {}, jaccard.materialize
+    monkeypatch.setattr(jaccard, "materialize", lambda df, purpose: rows.setdefault(purpose, int(spark.conf.get(key))) and write(df, purpose))
+    before = spark.conf.get(key)
+    jaccard.near_duplicates(documents(spark, ["a b c", "a b c"]))
+    assert max(rows["shingle-sets"], rows["set-contents"]) <= 1000
+    assert spark.conf.get(key) == before
